@@ -107,3 +107,46 @@ def partition_stats_job(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "clean_trips")
     append_partitioned(clean_trips({"yellow": t.yellow, "green": t.green}), path)
     return partition_stats(spark, path, "clean_trips", LAKE_PARTITIONS)
+
+
+# DuckDB SQL stating what the lake and its reports return.
+def _clean(service: str) -> str:
+    p = "tpep" if service == "yellow" else "lpep"
+    return (
+        f"SELECT CAST(VendorID AS BIGINT) AS vendor_id, {p}_pickup_datetime AS pickup_datetime, "
+        f"{p}_dropoff_datetime AS dropoff_datetime, CAST(RatecodeID AS INTEGER) AS ratecode_id, "
+        f"CAST(passenger_count AS INTEGER) AS passenger_count, trip_distance, PULocationID, "
+        f"DOLocationID, fare_amount, total_amount, CAST(payment_type AS INTEGER) AS payment_type, "
+        f"'{service}' AS service_type, CAST(year({p}_pickup_datetime) AS INTEGER) AS year, "
+        f"CAST(month({p}_pickup_datetime) AS INTEGER) AS month FROM {service}_trips "
+        f"WHERE year({p}_pickup_datetime) = 2020 AND trip_distance > 0 AND fare_amount >= 0 "
+        f"AND passenger_count > 0 AND {p}_dropoff_datetime >= {p}_pickup_datetime"
+    )
+
+
+BUILD_CLEAN_LAKE_SQL = f"{_clean('yellow')} UNION ALL {_clean('green')}"
+
+TRIPS_BY_SERVICE_SQL = f"""
+SELECT service_type, count(*) AS total_trips FROM ({BUILD_CLEAN_LAKE_SQL})
+GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+
+def _avg_distance_sql() -> str:
+    from tripyard.plans.warehouse import exact_mean_sql, exact_sum_sql
+    return {
+        "avg": f"SELECT service_type, {exact_mean_sql('trip_distance')} AS avg_distance "
+               f"FROM ({BUILD_CLEAN_LAKE_SQL}) GROUP BY 1",
+        "rev": f"SELECT year, month, service_type, {exact_sum_sql('total_amount')} AS revenue "
+               f"FROM ({BUILD_CLEAN_LAKE_SQL}) GROUP BY 1, 2, 3 ORDER BY 1, 2, 3",
+    }
+
+
+AVG_DISTANCE_BY_SERVICE_SQL = _avg_distance_sql()["avg"]
+REVENUE_BY_MONTH_SQL = _avg_distance_sql()["rev"]
+
+AVG_DURATION_BY_SERVICE_SQL = f"""
+SELECT service_type,
+       avg(epoch(dropoff_datetime) - epoch(pickup_datetime)) / 60.0 AS avg_trip_minutes
+FROM ({BUILD_CLEAN_LAKE_SQL}) GROUP BY 1
+"""

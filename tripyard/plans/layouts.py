@@ -153,3 +153,15 @@ def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
                  "mart_month_revenue"):
         tables[name] = published[name][1]
     return run_checks(tables)
+
+
+# DuckDB SQL stating what the layout-independent range queries return.
+DISTINCT_VENDORS_IN_RANGE_SQL = """
+SELECT DISTINCT VendorID FROM yellow_trips
+WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2019-06-01' AND DATE '2019-06-30'
+"""
+
+VENDOR_TRIPS_IN_RANGE_SQL = """
+SELECT count(*) AS trips FROM yellow_trips WHERE VendorID = 1
+AND CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2019-06-01' AND DATE '2020-12-31'
+"""

@@ -134,3 +134,190 @@ def last_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 def trips_per_month_job(spark: SparkSession, root: str) -> DataFrame:
     return agg.trips_per_month(Warehouse(spark, root).fact_trips())
+
+
+# DuckDB SQL stating what the warehouse models return, over the raw tables registered
+# as views under their own names.  The fact keeps, per trip key, the first union row in
+# the order of models.FACT_TIE_BREAK, so these queries fix every value exactly.
+
+def _staged_sql(service: str) -> str:
+    p = "tpep" if service == "yellow" else "lpep"
+    green = service == "green"
+    money = "DECIMAL(38,9)"
+    cols = [
+        "CAST(VendorID AS BIGINT) AS vendor_id",
+        "CAST(RatecodeID AS BIGINT) AS rate_code_id",
+        "CAST(PULocationID AS BIGINT) AS pickup_location_id",
+        "CAST(DOLocationID AS BIGINT) AS dropoff_location_id",
+        f"{p}_pickup_datetime AS pickup_datetime",
+        f"{p}_dropoff_datetime AS dropoff_datetime",
+        "store_and_fwd_flag",
+        "CAST(passenger_count AS BIGINT) AS passenger_count",
+        f"CAST(trip_distance AS {money}) AS trip_distance",
+    ]
+    if green:
+        cols.append("CAST(trip_type AS BIGINT) AS trip_type")
+    cols += [f"CAST({c} AS {money}) AS {c}" for c in
+             ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount")]
+    if green:
+        cols.append(f"CAST(ehail_fee AS {money}) AS ehail_fee")
+    cols += [f"CAST({c} AS {money}) AS {c}" for c in ("improvement_surcharge", "total_amount")]
+    cols.append("CAST(payment_type AS BIGINT) AS payment_type")
+    return (
+        f"SELECT {', '.join(cols)} FROM {service}_trips "
+        f"WHERE trip_distance > 0 AND fare_amount >= 0 AND total_amount >= 0 "
+        f"AND passenger_count > 0 AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL "
+        f"AND date_sub('minute', {p}_pickup_datetime, {p}_dropoff_datetime) BETWEEN 1 AND 1440 "
+        f"AND {p}_pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' "
+        f"AND {p}_pickup_datetime < TIMESTAMP '2021-01-01 00:00:00'"
+    )
+
+
+STAGE_YELLOW_SQL = _staged_sql("yellow")
+STAGE_GREEN_SQL = _staged_sql("green")
+
+TRIPS_UNION_SQL = f"""
+SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
+       dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type,
+       fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
+       improvement_surcharge, total_amount, payment_type, 'green' AS service_type
+FROM ({STAGE_GREEN_SQL})
+UNION ALL
+SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
+       dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance,
+       CAST(1 AS BIGINT), fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       CAST(0 AS DECIMAL(38,9)), improvement_surcharge, total_amount, payment_type, 'yellow'
+FROM ({STAGE_YELLOW_SQL})
+"""
+
+_TS = "'%Y-%m-%d %H:%M:%S'"
+
+FACT_TRIPS_SQL = f"""
+SELECT md5(concat_ws('-',
+         coalesce(CAST(vendor_id AS VARCHAR), '_null_'),
+         coalesce(strftime(pickup_datetime, {_TS}), '_null_'),
+         coalesce(strftime(dropoff_datetime, {_TS}), '_null_'),
+         coalesce(CAST(pickup_location_id AS VARCHAR), '_null_'),
+         coalesce(CAST(dropoff_location_id AS VARCHAR), '_null_'))) AS trip_id,
+       vendor_id, rate_code_id, pickup_location_id, dropoff_location_id,
+       payment_type AS payment_type_id, pickup_datetime, dropoff_datetime, trip_distance,
+       passenger_count, date_sub('minute', pickup_datetime, dropoff_datetime) AS trip_duration,
+       fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
+       improvement_surcharge, total_amount, service_type, trip_type,
+       CASE CAST(trip_type AS INTEGER) WHEN 1 THEN 'Street-hail' WHEN 2 THEN 'Dispatch'
+            ELSE 'Unknown' END AS trip_type_description,
+       store_and_fwd_flag,
+       CASE upper(store_and_fwd_flag) WHEN 'Y' THEN 'Store and forward trip'
+            WHEN 'N' THEN 'Direct trip' ELSE 'Unknown' END AS store_and_fwd_description
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id,
+                   dropoff_location_id
+      ORDER BY service_type ASC NULLS LAST, total_amount ASC NULLS LAST,
+               fare_amount ASC NULLS LAST, trip_distance ASC NULLS LAST,
+               passenger_count ASC NULLS LAST, tip_amount ASC NULLS LAST,
+               rate_code_id ASC NULLS LAST, payment_type ASC NULLS LAST,
+               store_and_fwd_flag ASC NULLS LAST, trip_type ASC NULLS LAST,
+               extra ASC NULLS LAST, mta_tax ASC NULLS LAST, tolls_amount ASC NULLS LAST,
+               ehail_fee ASC NULLS LAST, improvement_surcharge ASC NULLS LAST) AS rn
+  FROM ({TRIPS_UNION_SQL})
+) WHERE rn = 1
+"""
+
+DIM_VENDOR_SQL = f"""
+SELECT vendor_id, CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies'
+       WHEN 2 THEN 'VeriFone Inc.' WHEN 4 THEN 'Unknown/Other' END AS vendor_name
+FROM (SELECT DISTINCT vendor_id FROM ({TRIPS_UNION_SQL}))
+"""
+
+DIM_ZONES_SQL = """
+SELECT CAST(locationid AS BIGINT) AS location_id, borough, zone, service_zone FROM taxi_zones
+"""
+
+DIM_PAYMENT_TYPE_SQL = """
+SELECT CAST(payment_type AS BIGINT) AS payment_type_id,
+       description AS payment_type_description FROM payment_types
+"""
+
+
+def exact_mean_sql(x: str) -> str:
+    """DuckDB: mean of ``x`` rounded half away from zero to 2 places, in integer
+    arithmetic on nano-units (DuckDB would otherwise divide decimals as doubles)."""
+    u = f"CAST(sum(CAST({x} AS DECIMAL(38,9))) * 1000000000 AS HUGEINT)"
+    n = f"count({x})"
+    return (f"CASE WHEN {n} > 0 THEN sign({u}) * ((2 * abs({u}) + {n} * 10000000) "
+            f"// (2 * {n} * 10000000)) / 100.0 END")
+
+
+def exact_sum_sql(x: str) -> str:
+    return f"CAST(round(sum(CAST({x} AS DECIMAL(38,9))), 2) AS DOUBLE)"
+
+
+MART_MONTH_REVENUE_SQL = f"""
+SELECT CAST(year(pickup_datetime) AS INTEGER) AS year,
+       CAST(month(pickup_datetime) AS INTEGER) AS month, service_type,
+       count(*) AS total_trips, CAST(sum(passenger_count) AS BIGINT) AS total_passengers,
+       {exact_mean_sql('trip_distance')} AS avg_distance_miles,
+       {exact_sum_sql('trip_distance')} AS total_distance_miles,
+       {exact_mean_sql('trip_duration')} AS avg_duration_minutes,
+       {exact_sum_sql('fare_amount')} AS total_fare,
+       {exact_sum_sql('tip_amount')} AS total_tips,
+       {exact_sum_sql('total_amount')} AS total_revenue,
+       {exact_mean_sql('fare_amount')} AS avg_fare,
+       {exact_mean_sql('total_amount')} AS avg_total
+FROM ({FACT_TRIPS_SQL}) WHERE pickup_datetime IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+MART_ZONES_STATS_SQL = f"""
+SELECT f.service_type, f.pickup_location_id, z.borough AS pickup_borough,
+       z.zone AS pickup_zone, z.service_zone AS pickup_service_zone,
+       count(*) AS total_pickups,
+       {exact_mean_sql('f.trip_distance')} AS avg_distance_miles,
+       {exact_mean_sql('f.trip_duration')} AS avg_duration_minutes,
+       {exact_mean_sql('f.fare_amount')} AS avg_fare,
+       {exact_sum_sql('f.total_amount')} AS total_revenue
+FROM ({FACT_TRIPS_SQL}) f LEFT JOIN ({DIM_ZONES_SQL}) z ON f.pickup_location_id = z.location_id
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+DROPOFF_ZONE_STATS_SQL = f"""
+SELECT f.service_type, f.dropoff_location_id, z.borough AS dropoff_borough,
+       z.zone AS dropoff_zone, z.service_zone AS dropoff_service_zone,
+       count(*) AS total_dropoffs,
+       {exact_mean_sql('f.fare_amount')} AS avg_fare,
+       {exact_sum_sql('f.total_amount')} AS total_revenue
+FROM ({FACT_TRIPS_SQL}) f LEFT JOIN ({DIM_ZONES_SQL}) z ON f.dropoff_location_id = z.location_id
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+BOROUGH_MONTH_REVENUE_SQL = f"""
+SELECT CAST(year(f.pickup_datetime) AS INTEGER) AS year,
+       CAST(month(f.pickup_datetime) AS INTEGER) AS month, f.service_type,
+       z.borough AS pickup_borough, count(*) AS trips,
+       {exact_sum_sql('f.total_amount')} AS revenue
+FROM ({FACT_TRIPS_SQL}) f LEFT JOIN ({DIM_ZONES_SQL}) z ON f.pickup_location_id = z.location_id
+GROUP BY 1, 2, 3, 4
+"""
+
+TRIPS_WITH_ZONES_SQL = f"""
+SELECT f.trip_id, f.vendor_id, f.pickup_datetime, f.dropoff_datetime,
+       f.pickup_location_id, f.dropoff_location_id,
+       p.borough AS pickup_borough, p.zone AS pickup_zone, p.service_zone AS pickup_service_zone,
+       d.borough AS dropoff_borough, d.zone AS dropoff_zone,
+       d.service_zone AS dropoff_service_zone
+FROM ({FACT_TRIPS_SQL}) f
+LEFT JOIN ({DIM_ZONES_SQL}) p ON f.pickup_location_id = p.location_id
+LEFT JOIN ({DIM_ZONES_SQL}) d ON f.dropoff_location_id = d.location_id
+"""
+
+LAST_LOAD_SQL = f"""
+SELECT service_type, max(pickup_datetime) AS last_trip_date, count(*) AS total_trips
+FROM ({FACT_TRIPS_SQL}) GROUP BY 1
+"""
+
+TRIPS_PER_MONTH_SQL = f"""
+SELECT CAST(year(pickup_datetime) AS INTEGER) AS year,
+       CAST(month(pickup_datetime) AS INTEGER) AS month, service_type, count(*) AS trips
+FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

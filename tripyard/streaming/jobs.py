@@ -116,3 +116,30 @@ QUALITY_SCHEMA = (
 
 def read_snapshot(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return SnapshotSink(out).latest(spark, schema)
+
+
+# DuckDB SQL stating the final results of the streaming counters (equal to the same
+# counts over all rows, whatever the arrival batches were).
+def _stream_sql() -> dict[str, str]:
+    from tripyard.plans.warehouse import TRIPS_UNION_SQL
+    return {
+        "months": f"SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, "
+                  f"CAST(month(pickup_datetime) AS INTEGER) AS month, service_type, "
+                  f"count(*) AS trips FROM ({TRIPS_UNION_SQL}) GROUP BY 1, 2, 3",
+        "quality": """
+SELECT source_file,
+       count(*) FILTER (WHERE VendorID IS NULL) AS null_vendor,
+       count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickup,
+       count(*) FILTER (WHERE PULocationID IS NULL) AS null_pickup_location,
+       count(*) FILTER (WHERE total_amount IS NULL) AS null_total_amount,
+       count(*) FILTER (WHERE fare_amount < 0) AS negative_fare,
+       count(*) FILTER (WHERE total_amount < 0) AS negative_total,
+       count(*) FILTER (WHERE trip_distance <= 0) AS zero_or_negative_distance,
+       count(*) FILTER (WHERE passenger_count <= 0) AS zero_passengers
+FROM yellow_trips GROUP BY 1
+""",
+    }
+
+
+STREAM_MONTH_COUNTS_SQL = _stream_sql()["months"]
+STREAM_QUALITY_COUNTERS_SQL = _stream_sql()["quality"]
