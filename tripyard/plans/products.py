@@ -67,3 +67,42 @@ def read_product_records_job(spark: SparkSession, root: str) -> DataFrame:
 def products_json_report_job(spark: SparkSession, root: str) -> DataFrame:
     return products_report(spark, TripTables(spark, root).product_feeds,
                            fresh_dir(spark, "products_json"))
+
+
+# DuckDB SQL stating the product records and the brand report.
+_ITEMS_SQL = """
+SELECT doc_id, CAST(i - 1 AS INTEGER) AS item_index, arr[i] AS p
+FROM (SELECT doc_id, CAST(json_extract(body, '$.products') AS JSON[]) AS arr
+      FROM product_feeds), range(1, len(arr) + 1) r(i)
+"""
+_PRICE_TEXT = "json_extract_string(p, '$.price')"
+_DECIMAL_TEXT_SQL = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
+
+READ_PRODUCT_RECORDS_SQL = f"""
+SELECT doc_id, item_index, TRY_CAST(json_extract(p, '$.id') AS BIGINT) AS product_id,
+       json_extract_string(p, '$.title') AS title,
+       json_extract_string(p, '$.category') AS category,
+       json_extract_string(p, '$.brand') AS brand,
+       CASE WHEN regexp_full_match(trim({_PRICE_TEXT}), '{_DECIMAL_TEXT_SQL}')
+            THEN TRY_CAST(trim({_PRICE_TEXT}) AS DOUBLE) END AS price,
+       CASE WHEN json_type(p, '$.tags') = 'ARRAY'
+            THEN json_extract_string(p, '$.tags[*]') END AS tags
+FROM ({_ITEMS_SQL})
+"""
+
+
+def _report_sql() -> str:
+    from tripyard.plans.warehouse import exact_mean_sql
+    price = (f"CASE WHEN regexp_full_match(trim(price), '{_DECIMAL_TEXT_SQL}') "
+             f"THEN TRY_CAST(trim(price) AS DECIMAL(38,9)) END")
+    return f"""
+SELECT brand, {exact_mean_sql('pv')} AS avg_price
+FROM (SELECT CASE WHEN json_exists(p, '$.brand') THEN json_extract_string(p, '$.brand')
+                  ELSE 'N/A' END AS brand,
+             {price.replace('price', "CASE WHEN json_exists(p, '$.price') THEN json_extract_string(p, '$.price') ELSE 'N/A' END")} AS pv
+      FROM ({_ITEMS_SQL}))
+GROUP BY brand ORDER BY avg_price DESC NULLS LAST, brand
+"""
+
+
+PRODUCTS_JSON_REPORT_SQL = _report_sql()

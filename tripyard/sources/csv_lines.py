@@ -18,16 +18,16 @@ from tripyard.operators.joins import bounded_broadcast
 from tripyard.schemas import GREEN_CSV_COLUMNS, YELLOW_CSV_COLUMNS, csv_kind
 
 # A whole number, optionally written with a zero fraction (1 or 1.0, not 1.5).
-INT_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+INT_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 # A plain decimal number (no exponent, no NaN or text such as N/A).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # yyyy-MM-dd HH:mm:ss; the calendar check is done by the cast.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def clean_text(line: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def split_values(text: Column) -> Column:
@@ -147,6 +147,11 @@ def _declared_sql(columns: list[str]) -> str:
     return ", ".join(f"'{c.lower()}'" for c in columns)
 
 
+def _sql_literal(pattern: str) -> str:
+    """A regex as the body of a Spark SQL string literal (backslashes escaped)."""
+    return pattern.replace("\\", "\\\\")
+
+
 def _kind_check_sql(name: str, value: str, declared: list[str]) -> str:
     """SQL: true when ``value`` is well formed for header column ``name``."""
     ints = [c for c in declared if csv_kind(c) == "int"]
@@ -155,13 +160,13 @@ def _kind_check_sql(name: str, value: str, declared: list[str]) -> str:
     return (
         f"({value} IS NULL OR {value} = '' OR CASE "
         f"WHEN lower({name}) IN ({_declared_sql(ints)}) THEN "
-        f"({value} RLIKE '{INT_PATTERN}' AND try_cast(regexp_extract({value}, "
+        f"({value} RLIKE '{_sql_literal(INT_PATTERN)}' AND try_cast(regexp_extract({value}, "
         f"'^([+-]?[0-9]+)', 1) AS bigint) IS NOT NULL) "
         f"WHEN lower({name}) IN ({_declared_sql(stamps)}) THEN "
-        f"({value} RLIKE '{TIMESTAMP_PATTERN}' AND try_cast({value} AS timestamp_ntz) "
+        f"({value} RLIKE '{_sql_literal(TIMESTAMP_PATTERN)}' AND try_cast({value} AS timestamp_ntz) "
         f"IS NOT NULL) "
         f"WHEN lower({name}) IN ({_declared_sql(doubles)}) THEN "
-        f"({value} RLIKE '{DECIMAL_PATTERN}' AND try_cast({value} AS double) IS NOT NULL) "
+        f"({value} RLIKE '{_sql_literal(DECIMAL_PATTERN)}' AND try_cast({value} AS double) IS NOT NULL) "
         f"ELSE true END)"
     )
 
