@@ -169,6 +169,18 @@ def avg_duration_by_service(clean: DataFrame) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int, order_by: list[str] | None = None,
+            nulls_first: bool = True) -> DataFrame:
+    """The first ``n`` rows in a stated order (all columns when ``order_by`` is None).
+
+    Planned as a top-k: each task keeps its best ``n`` rows before the final merge.
+    """
+    cols = order_by or df.columns
+    order = [F.col(c).asc_nulls_first() if nulls_first else F.col(c).asc_nulls_last()
+             for c in cols]
+    return df.orderBy(*order).limit(n)
+
+
 def date_range_filter(df: DataFrame, ts: str, start: dt.date, end: dt.date,
                       partition_col: str | None = None) -> DataFrame:
     """Rows whose date of ``ts`` lies in ``[start, end]``.

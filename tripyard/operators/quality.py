@@ -56,6 +56,29 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame,
     return counted.join(keys, "value", "left_anti")
 
 
+def check_relationships_together(child: DataFrame,
+                                 checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Several foreign-key checks of one child in a single pass.
+
+    The child's key columns are stacked into ``(column_name, value)`` pairs and counted
+    per pair (one scan, one shuffle of partial counts); the parents' distinct keys,
+    tagged with the column they serve, are anti-joined once.  Returns ``column_name,
+    value, occurrences`` for every orphan value.
+    """
+    cols = [c for c, _, _ in checks]
+    stacked = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in cols)
+    pairs = child.selectExpr(f"stack({len(cols)}, {stacked}) AS (column_name, value)")
+    counted = (pairs.where(F.col("value").isNotNull()).groupBy("column_name", "value")
+               .agg(F.count(F.lit(1)).alias("occurrences")))
+    parents = None
+    for col, parent, field in checks:
+        keys = parent.where(F.col(field).isNotNull()).select(
+            F.lit(col).alias("column_name"), F.col(field).cast("bigint").alias("value"))
+        parents = keys if parents is None else parents.unionByName(keys)
+    parents = bounded_broadcast(parents.distinct())
+    return counted.join(parents, ["column_name", "value"], "left_anti")
+
+
 def check_no_negative_measures(fact: DataFrame) -> DataFrame:
     return fact.where(
         (F.col("trip_distance") <= 0) | (F.col("fare_amount") < 0)
@@ -159,9 +182,12 @@ def run_checks(tables: dict[str, DataFrame]) -> DataFrame:
     for table, col, values in ACCEPTED:
         parts.append(_sum_col(check_accepted_values(tables[table], col, values),
                               "occurrences", table, "accepted_values", col))
-    for child, col, parent, field in RELATIONSHIPS:
-        parts.append(_sum_col(check_relationship(tables[child], col, tables[parent], field),
-                              "occurrences", child, "relationships", col, "warn"))
+    orphans = check_relationships_together(
+        tables["fact_trips"],
+        [(col, tables[parent], field) for _, col, parent, field in RELATIONSHIPS])
+    for child, col, _, _ in RELATIONSHIPS:
+        parts.append(_sum_col(orphans.where(F.col("column_name") == col), "occurrences",
+                              child, "relationships", col, "warn"))
     fact = tables["fact_trips"]
     parts.append(_row_count(check_no_negative_measures(fact), "fact_trips",
                             "no_negative_measures", None))
@@ -203,16 +229,11 @@ def accepted_values_report(checks: list[tuple[str, DataFrame, str, list]]) -> Da
     return out
 
 
-def relationships_report(checks: list[tuple[DataFrame, str, DataFrame, str]],
+def relationships_report(child: DataFrame, checks: list[tuple[str, DataFrame, str]],
                          severity: str = "warn") -> DataFrame:
-    parts = [check_relationship(child, col, parent, field).select(
-        F.lit(col).alias("column_name"), F.col("value").cast("bigint").alias("value"),
-        "occurrences", F.lit(severity).alias("severity"))
-        for child, col, parent, field in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Orphan values of several foreign keys of ``child``, with counts and severity."""
+    return check_relationships_together(child, checks).select(
+        "column_name", "value", "occurrences", F.lit(severity).alias("severity"))
 
 
 def empty_report(spark: SparkSession) -> DataFrame:

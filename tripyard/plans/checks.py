@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.operators import quality as q
 from tripyard.plans.warehouse import Warehouse, write_fact_table
 from tripyard.schemas import FACT_COLUMNS, TRIP_KEY
+from tripyard.session import checkpointed
 
 
 def check_not_null_dims_job(spark: SparkSession, root: str) -> DataFrame:
@@ -33,12 +34,11 @@ def check_accepted_values_job(spark: SparkSession, root: str) -> DataFrame:
 
 def check_relationships_job(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    fact = w.fact_trips()
     zones = w.dim_zones()
-    return q.relationships_report([
-        (fact, "vendor_id", w.dim_vendor(), "vendor_id"),
-        (fact, "pickup_location_id", zones, "location_id"),
-        (fact, "dropoff_location_id", zones, "location_id"),
+    return q.relationships_report(w.fact_trips(), [
+        ("vendor_id", w.dim_vendor(), "vendor_id"),
+        ("pickup_location_id", zones, "location_id"),
+        ("dropoff_location_id", zones, "location_id"),
     ])
 
 
@@ -57,9 +57,12 @@ def check_mart_consistency_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_tables(w: Warehouse, fact: DataFrame) -> dict[str, DataFrame]:
+    """The models the checks read.  The vendor dimension is a distinct over the whole
+    union; it is checkpointed once (it has one row per vendor) so that the checks and
+    broadcast size checks that use it do not recompute the union."""
     return {
         "trips_union": w.trips_union(), "fact_trips": fact,
-        "dim_vendor": w.dim_vendor(), "dim_zones": w.dim_zones(),
+        "dim_vendor": checkpointed(w.dim_vendor()), "dim_zones": w.dim_zones(),
         "dim_payment_type": w.dim_payment_type(), "dim_rate_code": w.dim_rate_code(),
         "mart_month_revenue": w.mart_month_revenue(fact),
     }

@@ -168,3 +168,28 @@ __all__ = [
     "read_typed_csv_job",
     "validate_trip_files_job",
 ]
+
+
+class MalformedFileError(ValueError):
+    """A delivered file holds lines that do not parse under its declared schema."""
+
+
+def csv_to_parquet(spark: SparkSession, src: str, dst: str, service: str) -> int:
+    """Convert the CSV file(s) at ``src`` to typed Parquet at ``dst``.
+
+    The output is staged beside ``dst`` and renamed into place only when every line
+    parsed, so a failed conversion leaves no partial output.  Returns the rows written;
+    raises ``MalformedFileError`` naming the first bad line otherwise.
+    """
+    use_utc(spark)
+    columns = YELLOW_CSV_COLUMNS if service == "yellow" else GREEN_CSV_COLUMNS
+    rows, bad = csv.bind_by_header(read_text_lines(spark, src), columns)
+    first_bad = bad.orderBy("file_name", "line_number").limit(1).collect()
+    if first_bad:
+        r = first_bad[0]
+        raise MalformedFileError(f"{r['file_name']} line {r['line_number']} is malformed")
+    stage = f"{dst.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(stage)
+    written = spark.read.parquet(stage).count()
+    rename(spark, stage, dst)
+    return written

@@ -71,8 +71,8 @@ def preview_trips_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     ``n`` rows and only those reach the final merge.
     """
     use_utc(spark)
-    raw = TripTables(spark, root).yellow
-    return raw.orderBy(*[F.col(c).asc_nulls_first() for c in raw.columns]).limit(n)
+    from tripyard.operators.aggregates import preview
+    return preview(TripTables(spark, root).yellow, n)
 
 
 # DuckDB SQL stating what the profiles return, over the raw tables as views.

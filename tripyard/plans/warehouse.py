@@ -105,6 +105,22 @@ def dim_payment_type_job(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).dim_payment_type()
 
 
+ZONE_SEED_SCHEMA = "locationid bigint, borough string, zone string, service_zone string"
+PAYMENT_SEED_SCHEMA = "payment_type bigint, description string"
+
+
+def dim_zones_from_seed(spark: SparkSession, seed_path: str) -> DataFrame:
+    """The zone dimension from its seed CSV, read under declared types."""
+    from tripyard.sources.files import load_seed
+    return models.dim_zones(load_seed(spark, seed_path, ZONE_SEED_SCHEMA))
+
+
+def dim_payment_type_from_seed(spark: SparkSession, seed_path: str) -> DataFrame:
+    """The payment type dimension from its seed CSV, read under declared types."""
+    from tripyard.sources.files import load_seed
+    return models.dim_payment_type(load_seed(spark, seed_path, PAYMENT_SEED_SCHEMA))
+
+
 def trips_with_zones_job(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return agg.trips_with_zones(w.fact_trips(), w.dim_zones())

@@ -23,6 +23,10 @@ INT_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # yyyy-MM-dd HH:mm:ss; the calendar check is done by the cast.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# The same shapes with the value to keep captured as group 1.
+INT_CAPTURE = r"^([+-]?[0-9]+)(\.0*)?\z"
+DECIMAL_CAPTURE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\z"
+TIMESTAMP_CAPTURE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 
 def clean_text(line: Column) -> Column:
@@ -39,14 +43,18 @@ def empty_to_null(value: Column) -> Column:
 
 
 def parse_value(value: Column, kind: str) -> tuple[Column, Column]:
-    """``(typed value, well-formed flag)`` of a text value (null counts as well-formed)."""
+    """``(typed value, well-formed flag)`` of a text value (null counts as well-formed).
+
+    One anchored ``regexp_extract`` per value keeps only text of the right shape (an
+    empty string otherwise) and one ``try_cast`` checks the range or calendar, so each
+    column costs two small expressions in the generated code.
+    """
     if kind == "int":
-        whole = F.regexp_extract(value, r"^([+-]?[0-9]+)", 1)
-        typed = F.when(value.rlike(INT_PATTERN), whole.try_cast("bigint"))
+        typed = F.regexp_extract(value, INT_CAPTURE, 1).try_cast("bigint")
     elif kind == "timestamp":
-        typed = F.when(value.rlike(TIMESTAMP_PATTERN), value.try_cast("timestamp_ntz"))
+        typed = F.regexp_extract(value, TIMESTAMP_CAPTURE, 1).try_cast("timestamp_ntz")
     elif kind == "double":
-        typed = F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("double"))
+        typed = F.regexp_extract(value, DECIMAL_CAPTURE, 1).try_cast("double")
     else:
         typed = value
     return typed, value.isNull() | typed.isNotNull()
