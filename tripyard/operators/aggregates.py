@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.measures import elapsed_seconds, exact_mean, exact_sum
-from tripyard.operators.joins import bounded_broadcast
 
 ZONE_ATTRIBUTES = ["borough", "zone", "service_zone"]
 
@@ -44,12 +43,15 @@ def mart_month_revenue(fact: DataFrame) -> DataFrame:
 
 
 def _attach_zone(agg: DataFrame, zones_dim: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Left join zone attributes to an already aggregated frame (one row per zone id)."""
+    """Left join zone attributes to an already aggregated frame (one row per zone id).
+
+    Both sides are small here; Spark broadcasts the one its size estimate (or, under
+    adaptive execution, the measured shuffle output) puts under the broadcast threshold.
+    """
     side = zones_dim.select(
         F.col("location_id").alias("_zone_id"),
         *[F.col(a).alias(f"{prefix}{a}") for a in ZONE_ATTRIBUTES],
     )
-    side = bounded_broadcast(side)
     return agg.join(side, agg[key] == side["_zone_id"], "left").drop("_zone_id")
 
 
@@ -107,10 +109,16 @@ def borough_month_revenue(fact: DataFrame, zones_dim: DataFrame) -> DataFrame:
 
 
 def trips_with_zones(fact: DataFrame, zones_dim: DataFrame) -> DataFrame:
-    """Each fact trip with pickup and dropoff zone attributes (broadcast lookups)."""
+    """Each fact trip with pickup and dropoff zone attributes.
+
+    The zone lookup is a few kilobytes on disk, so Spark's planner broadcasts it (its
+    size estimate is under ``spark.sql.autoBroadcastJoinThreshold``) and the fact is
+    never shuffled for these joins; a lookup above the threshold would be joined by a
+    shuffle instead.
+    """
     base = fact.select("trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime",
                        "pickup_location_id", "dropoff_location_id")
-    side = bounded_broadcast(zones_dim)
+    side = zones_dim
     for role in ("pickup", "dropoff"):
         z = side.select(
             F.col("location_id").alias(f"_{role}_id"),

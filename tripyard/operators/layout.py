@@ -22,18 +22,22 @@ def add_time_partition(df: DataFrame, ts: str, grain: str = "month",
 
 def cluster(df: DataFrame, partition_by: list[str], cluster_by: list[str],
             num_partitions: int | None = None) -> DataFrame:
-    """Range-partition on the partition and cluster columns, then sort inside tasks.
+    """Spread rows over write tasks by the partition columns, then sort inside tasks.
 
-    Range partitioning splits a large partition value over several tasks (the cluster
-    columns refine the ranges), so no single task writes a whole month; sorting inside
-    each task gives every file tight min/max statistics on the cluster columns, which
-    lets Parquet readers skip files and row groups.
+    A ``rebalance`` on the partition columns hashes rows by partition value and lets
+    adaptive execution split a heavy value (a busy month) over several tasks and merge
+    light ones, so file sizes stay even without a sampling pass over the input.  Sorting
+    inside each task by the partition and cluster columns gives every file tight
+    min/max statistics on the cluster columns, which lets Parquet readers skip files and
+    row groups.  ``num_partitions`` instead fixes the number of write tasks.
     """
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
-    out = (df.repartitionByRange(num_partitions, *keys) if num_partitions
-           else df.repartitionByRange(*keys))
+    if num_partitions:
+        out = df.repartition(num_partitions, *(partition_by or cluster_by))
+    else:
+        out = df.hint("rebalance", *(partition_by or cluster_by))
     return out.sortWithinPartitions(*keys)
 
 

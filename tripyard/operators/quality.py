@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.joins import bounded_broadcast, reconcile_counts
+from tripyard.operators.joins import reconcile_counts
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -44,15 +44,14 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame,
     """Non-null ``child[col]`` values with no ``parent[field]``, with child row counts.
 
     The child is first reduced to one row per value, so the anti join compares
-    distinct keys only; the parent's distinct keys are broadcast when small.
+    distinct keys only; Spark broadcasts the parent's keys when their size is under the
+    broadcast threshold (measured at run time under adaptive execution).
     """
     counted = (
         child.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    keys = bounded_broadcast(
-        parent.where(F.col(field).isNotNull()).select(F.col(field).alias("value")).distinct()
-    )
+    keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("value")).distinct()
     return counted.join(keys, "value", "left_anti")
 
 
@@ -75,7 +74,7 @@ def check_relationships_together(child: DataFrame,
         keys = parent.where(F.col(field).isNotNull()).select(
             F.lit(col).alias("column_name"), F.col(field).cast("bigint").alias("value"))
         parents = keys if parents is None else parents.unionByName(keys)
-    parents = bounded_broadcast(parents.distinct())
+    parents = parents.distinct()
     return counted.join(parents, ["column_name", "value"], "left_anti")
 
 
@@ -149,6 +148,25 @@ def not_null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
                 F.col("failures").cast("bigint").alias("failures"))
 
 
+def row_check_counts(df: DataFrame, table: str,
+                     specs: list[tuple[str, str | None, str, Column]]) -> DataFrame:
+    """Several row-level checks of one table in a single scan.
+
+    ``specs`` holds ``(check_name, column_name, severity, violation condition)``; the
+    result has one row per spec with the number of violating rows.
+    """
+    counts = df.agg(*[F.count(F.when(cond, 1)).alias(f"_c{i}")
+                      for i, (_, _, _, cond) in enumerate(specs)])
+    rows = ", ".join(
+        f"'{check}', {'NULL' if col is None else repr(col)}, '{sev}', `_c{i}`"
+        for i, (check, col, sev, _) in enumerate(specs))
+    return counts.selectExpr(
+        f"stack({len(specs)}, {rows}) AS (check_name, column_name, severity, failures)"
+    ).select(F.lit(table).alias("table_name"), "check_name",
+             F.col("column_name").cast("string"), "severity",
+             F.col("failures").cast("bigint"))
+
+
 def _row_count(df: DataFrame, table: str, check: str, column: str | None,
                severity: str = "error") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures")).select(
@@ -167,33 +185,52 @@ def _sum_col(df: DataFrame, col: str, table: str, check: str, column: str | None
     )
 
 
+def _row_specs(table: str) -> list[tuple[str, str | None, str, Column]]:
+    specs = [("not_null", c, "error", F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+    for t, col, values in ACCEPTED:
+        if t == table:
+            specs.append(("accepted_values", col, "error",
+                          F.col(col).isNotNull() & ~F.col(col).isin(values)))
+    if table == "fact_trips":
+        specs.append(("no_negative_measures", None, "error",
+                      (F.col("trip_distance") <= 0) | (F.col("fare_amount") < 0)
+                      | (F.col("total_amount") < 0) | (F.col("passenger_count") < 0)))
+        specs.append(("trip_duration", None, "error",
+                      (F.col("trip_duration") <= 0) | (F.col("trip_duration") > 1440)))
+    return specs
+
+
+CHECK_ORDER = ["not_null", "unique", "accepted_values", "relationships",
+               "no_negative_measures", "trip_duration", "mart_consistency"]
+
+
 def run_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Evaluate the 37 declared checks: 21 not-null, 5 unique, 3 accepted values,
     5 relationships (warn) and the 3 model tests.
 
-    ``failures`` counts violating rows (for unique: duplicated values; for
-    relationships: child rows without a parent).  ``status`` is 'pass', 'warn' or 'fail'.
+    Row-level checks of a table share one scan; the relationship checks share one
+    aggregate of the fact's keys.  ``failures`` counts violating rows (for unique:
+    duplicated values; for relationships: child rows without a parent).  ``status`` is
+    'pass', 'warn' or 'fail'.
     """
     parts = []
-    for table, cols in NOT_NULL.items():
-        parts.append(not_null_counts(tables[table], table, cols))
+    for table in ("dim_vendor", "dim_zones", "dim_payment_type", "dim_rate_code",
+                  "fact_trips", "trips_union"):
+        parts.append(row_check_counts(tables[table], table, _row_specs(table)))
     for table, col in UNIQUE.items():
         parts.append(_row_count(check_unique(tables[table], col), table, "unique", col))
-    for table, col, values in ACCEPTED:
-        parts.append(_sum_col(check_accepted_values(tables[table], col, values),
-                              "occurrences", table, "accepted_values", col))
-    orphans = check_relationships_together(
-        tables["fact_trips"],
-        [(col, tables[parent], field) for _, col, parent, field in RELATIONSHIPS])
-    for child, col, _, _ in RELATIONSHIPS:
-        parts.append(_sum_col(orphans.where(F.col("column_name") == col), "occurrences",
-                              child, "relationships", col, "warn"))
     fact = tables["fact_trips"]
-    parts.append(_row_count(check_no_negative_measures(fact), "fact_trips",
-                            "no_negative_measures", None))
-    parts.append(_sum_col(check_trip_duration(fact), "trips_with_invalid_duration",
-                          "fact_trips", "trip_duration", None))
-    parts.append(_row_count(check_mart_consistency(tables["mart_month_revenue"], fact),
+    orphans = check_relationships_together(
+        fact, [(col, tables[parent], field) for _, col, parent, field in RELATIONSHIPS])
+    per_column = orphans.groupBy("column_name").agg(F.sum("occurrences").alias("n"))
+    checked = fact.sparkSession.createDataFrame(
+        [(child, col) for child, col, _, _ in RELATIONSHIPS], "table_name string, column_name string")
+    parts.append(checked.join(per_column, "column_name", "left").select(
+        "table_name", F.lit("relationships").alias("check_name"), "column_name",
+        F.lit("warn").alias("severity"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures")))
+    parts.append(_row_count(check_mart_consistency(tables["mart_month_revenue"],
+                                                   tables["fact_trips"]),
                             "mart_month_revenue", "mart_consistency", None))
     report = parts[0]
     for p in parts[1:]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.operators import quality as q
 from tripyard.plans.warehouse import Warehouse, write_fact_table
 from tripyard.schemas import FACT_COLUMNS, TRIP_KEY
-from tripyard.session import checkpointed
+from tripyard.operators import models
 
 
 def check_not_null_dims_job(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +57,15 @@ def check_mart_consistency_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_tables(w: Warehouse, fact: DataFrame) -> dict[str, DataFrame]:
-    """The models the checks read.  The vendor dimension is a distinct over the whole
-    union; it is checkpointed once (it has one row per vendor) so that the checks and
-    broadcast size checks that use it do not recompute the union."""
+    """The models the checks read, over an already written fact.
+
+    The vendor dimension lists the vendors of the union before deduplication; since the
+    vendor is part of the deduplication key, the written fact holds exactly the same
+    vendors, so the dimension is read from the fact's one column instead of recomputing
+    the union."""
     return {
         "trips_union": w.trips_union(), "fact_trips": fact,
-        "dim_vendor": checkpointed(w.dim_vendor()), "dim_zones": w.dim_zones(),
+        "dim_vendor": models.dim_vendor(fact), "dim_zones": w.dim_zones(),
         "dim_payment_type": w.dim_payment_type(), "dim_rate_code": w.dim_rate_code(),
         "mart_month_revenue": w.mart_month_revenue(fact),
     }

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators import aggregates as agg
+from tripyard.operators import models
 from tripyard.operators.layout import (
     add_time_partition,
     publish_table,
@@ -110,7 +111,8 @@ def materialize(spark: SparkSession, w: Warehouse) -> dict[str, tuple[str, DataF
     fact = write_fact_table(spark, w.fact_trips()).select(*FACT_COLUMNS)
     published["fact_trips"] = ("table", fact)
     dims = {
-        "dim_vendor": w.dim_vendor(), "dim_zones": w.dim_zones(),
+        # Same vendors as the union: the vendor is part of the deduplication key.
+        "dim_vendor": models.dim_vendor(fact), "dim_zones": w.dim_zones(),
         "dim_payment_type": w.dim_payment_type(), "dim_rate_code": w.dim_rate_code(),
     }
     for name, df in dims.items():

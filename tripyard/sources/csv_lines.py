@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.joins import bounded_broadcast
 from tripyard.schemas import GREEN_CSV_COLUMNS, YELLOW_CSV_COLUMNS, csv_kind
 
 # A whole number, optionally written with a zero fraction (1 or 1.0, not 1.5).
@@ -77,9 +76,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
-    """Data lines joined to their file's header (one header row per file, broadcast
-    when the number of files is small)."""
-    return data_lines(lines).join(bounded_broadcast(headers(lines)), "file_name")
+    """Data lines joined to their file's header.
+
+    The header side has one row per file; adaptive execution measures it after its
+    shuffle and broadcasts it when it is under the broadcast threshold, so the data
+    lines are not shuffled for this join.
+    """
+    return data_lines(lines).join(headers(lines), "file_name")
 
 
 def _typed_and_flagged(df: DataFrame, columns: list[str], too_many: Column,

@@ -10,7 +10,8 @@ does not number lines.  The line number is rebuilt without sending a file to one
    first line number;
 4. line number = block offset + (id - first id of the block) + 1.
 
-Only the per-block table (one row per file block) is shuffled and joined back.
+Only the per-block table (one row per file block) is shuffled; adaptive execution
+sees how small it is and broadcasts it back to the line rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripyard.operators.joins import bounded_broadcast
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -43,7 +43,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    blocks = bounded_broadcast(blocks.select("file_path", "block_start", "offset", "first_id"))
+    blocks = blocks.select("file_path", "block_start", "offset", "first_id")
     return rows.join(blocks, ["file_path", "block_start"]).select(
         "file_name",
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_number"),
