@@ -107,3 +107,18 @@ def test_quality_counters_restart_equal_batch_counts(spark, small_root):
     got = sorted(tuple(r) for r in jobs.read_snapshot(spark, out, jobs.QUALITY_SCHEMA).collect())
     expected = sorted(tuple(r) for r in jobs.quality_counters(raw).collect())
     assert got == expected
+
+
+def test_backfill_equals_file_by_file_loading(spark, small_root):
+    raw, one_by_one, keyed = _yellow_landing(spark, small_root)
+    files = landing.delivered_files(raw)
+    landing.load_all_files(one_by_one, keyed, files)
+    _, bulk, _ = _yellow_landing(spark, small_root)
+    landing.load_all_files(bulk, keyed, files[:3])
+    added = bulk.backfill(keyed, files)
+    assert added == files[3:]
+    assert bulk.backfill(keyed, files) == []
+    cols = ["unique_row_id", "filename", "VendorID", "fare_amount", "total_amount"]
+    a = sorted(tuple(r) for r in one_by_one.read().select(*cols).collect())
+    b = sorted(tuple(r) for r in bulk.read().select(*cols).collect())
+    assert a == b

@@ -18,7 +18,8 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or, when that setting
+    is absent, the checkpoint folder set on the SparkContext).
 
     Every job that writes intermediate or published tables puts them below this folder,
     which a cluster sets to shared storage reachable from all executors.
