@@ -122,3 +122,16 @@ def test_backfill_equals_file_by_file_loading(spark, small_root):
     a = sorted(tuple(r) for r in one_by_one.read().select(*cols).collect())
     b = sorted(tuple(r) for r in bulk.read().select(*cols).collect())
     assert a == b
+
+
+def test_month_partition_filter_keeps_the_first_month(spark, small_root):
+    import datetime as dt
+
+    from tripyard.operators.aggregates import date_range_filter
+    fact = layouts.write_time_partitioned_fact_job(spark, small_root)
+    start, end = dt.date(2019, 6, 15), dt.date(2019, 7, 10)
+    pruned = date_range_filter(fact, "pickup_datetime", start, end, "pickup_month", "month")
+    plain = date_range_filter(fact, "pickup_datetime", start, end)
+    assert pruned.count() == plain.count() > 0
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan

@@ -190,18 +190,26 @@ def preview(df: DataFrame, n: int, order_by: list[str] | None = None,
 
 
 def date_range_filter(df: DataFrame, ts: str, start: dt.date, end: dt.date,
-                      partition_col: str | None = None) -> DataFrame:
+                      partition_col: str | None = None,
+                      partition_grain: str = "day") -> DataFrame:
     """Rows whose date of ``ts`` lies in ``[start, end]``.
 
     The bound is written on the timestamp itself so it is pushed into the scan, and,
-    when the table is partitioned by a date column, repeated on that column so that only
-    matching partitions are listed and read.
+    when the table is partitioned by a date column (the pickup date, or the first day of
+    the pickup month for ``partition_grain="month"``), repeated on that column so that
+    only matching partitions are listed and read.
     """
     lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
     hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
     out = df.where((F.col(ts) >= lo) & (F.col(ts) < hi))
     if partition_col is not None:
-        out = out.where(F.col(partition_col).between(F.lit(start), F.lit(end)))
+        if partition_grain == "month":
+            first, last = start.replace(day=1), end.replace(day=1)
+        elif partition_grain == "day":
+            first, last = start, end
+        else:
+            raise ValueError(f"unknown grain {partition_grain!r}; expected 'day' or 'month'")
+        out = out.where(F.col(partition_col).between(F.lit(first), F.lit(last)))
     return out
 
 

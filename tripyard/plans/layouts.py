@@ -17,7 +17,7 @@ from tripyard.operators.layout import (
 )
 from tripyard.operators.quality import run_checks
 from tripyard.plans.checks import warehouse_tables
-from tripyard.plans.warehouse import Warehouse, write_fact_table
+from tripyard.plans.warehouse import Warehouse, publish_mart, write_fact_table
 from tripyard.schemas import FACT_COLUMNS
 from tripyard.session import fresh_dir, use_utc
 from tripyard.sources.tables import TripTables
@@ -95,11 +95,6 @@ def vendor_trips_in_range_job(spark: SparkSession, root: str) -> DataFrame:
     return vendor_trips_in_range(frame, col)
 
 
-MART_LAYOUTS = {
-    "fact_trips": (["pickup_month"], ["service_type", "payment_type_id"]),
-    "mart_month_revenue": ([], ["service_type"]),
-    "mart_zones_stats": ([], ["service_type", "pickup_borough"]),
-}
 
 
 def materialize(spark: SparkSession, w: Warehouse) -> dict[str, tuple[str, DataFrame]]:
@@ -120,9 +115,7 @@ def materialize(spark: SparkSession, w: Warehouse) -> dict[str, tuple[str, DataF
     marts = {"mart_month_revenue": w.mart_month_revenue(fact),
              "mart_zones_stats": w.mart_zones_stats(fact)}
     for name, df in marts.items():
-        parts, clus = MART_LAYOUTS[name]
-        published[name] = ("table", publish_table(spark, df, name, fresh_dir(spark, name),
-                                                  partition_by=parts, cluster_by=clus))
+        published[name] = ("table", publish_mart(spark, name, df))
     return published
 
 

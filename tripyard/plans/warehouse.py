@@ -126,12 +126,38 @@ def trips_with_zones_job(spark: SparkSession, root: str) -> DataFrame:
     return agg.trips_with_zones(w.fact_trips(), w.dim_zones())
 
 
+MART_COLUMNS = {
+    "mart_month_revenue": [
+        "year", "month", "service_type", "total_trips", "total_passengers",
+        "avg_distance_miles", "total_distance_miles", "avg_duration_minutes", "total_fare",
+        "total_tips", "total_revenue", "avg_fare", "avg_total"],
+    "mart_zones_stats": [
+        "service_type", "pickup_location_id", "pickup_borough", "pickup_zone",
+        "pickup_service_zone", "total_pickups", "avg_distance_miles", "avg_duration_minutes",
+        "avg_fare", "total_revenue"],
+}
+# Columns each mart is clustered by when published.
+MART_CLUSTERING = {
+    "mart_month_revenue": ["service_type"],
+    "mart_zones_stats": ["service_type", "pickup_borough"],
+}
+
+
+def publish_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Replace catalog table ``name`` with the mart, rows sorted by its cluster columns."""
+    table = publish_table(spark, mart, name, fresh_dir(spark, name),
+                          cluster_by=MART_CLUSTERING[name])
+    return table.select(*MART_COLUMNS[name])
+
+
 def mart_month_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).mart_month_revenue()
+    """The monthly revenue mart, published as a table clustered by service."""
+    return publish_mart(spark, "mart_month_revenue", Warehouse(spark, root).mart_month_revenue())
 
 
 def mart_zones_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).mart_zones_stats()
+    """The pickup zone mart, published as a table clustered by service and borough."""
+    return publish_mart(spark, "mart_zones_stats", Warehouse(spark, root).mart_zones_stats())
 
 
 def dropoff_zone_stats_job(spark: SparkSession, root: str) -> DataFrame:
