@@ -135,3 +135,42 @@ def test_month_partition_filter_keeps_the_first_month(spark, small_root):
     assert pruned.count() == plain.count() > 0
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_approx_distinct_keys_within_five_percent(spark, small_root, odd_root):
+    from tripyard.plans import profiles
+    from tripyard.plans.warehouse import Warehouse
+    from tripyard.schemas import TRIP_KEY
+    for root in (small_root, odd_root):
+        approx = profiles.approx_distinct_trip_keys_job(spark, root)
+        union = Warehouse(spark, root).trips_union()
+        exact = union.groupBy(
+            F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month"),
+            "service_type").agg(F.countDistinct(F.struct(*TRIP_KEY)).alias("exact"),
+                                F.count(F.lit(1)).alias("n"))
+        joined = approx.join(exact, ["year", "month", "service_type"], "full")
+        assert joined.where(F.col("exact").isNull() | F.col("approx_trip_keys").isNull()).count() == 0
+        assert joined.where(F.col("rows") != F.col("n")).count() == 0
+        worst = joined.select(F.max(F.abs(F.col("approx_trip_keys") / F.col("exact") - 1))).first()[0]
+        assert worst <= 0.05
+
+
+def test_month_counts_restart_equal_batch_counts(spark, small_root):
+    from tripyard.plans.warehouse import Warehouse
+    folders, schemas, stamp = {}, {}, time.time() - 20000
+    for service in ("yellow", "green"):
+        raw, folder, files = _arrivals(spark, small_root, service)
+        _deliver(raw, folder, files[:7], stamp)
+        folders[service], schemas[service] = folder, raw.schema
+    out, ckpt = fresh_dir(spark, "m_out"), fresh_dir(spark, "m_ckpt")
+    jobs.start_month_counts(spark, folders, schemas, out, ckpt).awaitTermination()
+    for service in ("yellow", "green"):
+        raw, _, files = _arrivals(spark, small_root, service)
+        _deliver(raw, folders[service], files[7:], stamp + 100)
+    jobs.start_month_counts(spark, folders, schemas, out, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in jobs.read_snapshot(spark, out, jobs.MONTH_COUNTS_SCHEMA).collect())
+    union = Warehouse(spark, small_root).trips_union()
+    expected = sorted(tuple(r) for r in union.groupBy(
+        F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month"),
+        "service_type").agg(F.count(F.lit(1)).alias("trips")).collect())
+    assert got == expected
