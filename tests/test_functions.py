@@ -1,4 +1,7 @@
-"""Column functions: key rendering, durations, exact rounding and code labels."""
+"""Column functions: key rendering, durations, exact rounding and code labels.
+
+The values below are made up for the test.
+"""
 
 import datetime as dt
 import decimal
