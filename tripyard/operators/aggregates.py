@@ -130,6 +130,21 @@ def trips_with_zones(fact: DataFrame, zones_dim: DataFrame) -> DataFrame:
     return base
 
 
+def payment_mix_by_month(fact: DataFrame, payments_dim: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup year, month, service and payment type, with the
+    payment label (null for codes the lookup lacks).  Aggregated by code first; the
+    seven-row lookup is attached to the small aggregate."""
+    agg = fact.groupBy(*_pickup_month_keys(), "service_type", "payment_type_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        exact_sum("total_amount").alias("revenue"),
+    )
+    side = payments_dim.select(F.col("payment_type_id").alias("_pid"),
+                               "payment_type_description")
+    return agg.join(side, agg["payment_type_id"] == side["_pid"], "left").select(
+        "year", "month", "service_type", "payment_type_id", "payment_type_description",
+        "trips", "revenue")
+
+
 def last_load(fact: DataFrame) -> DataFrame:
     """Latest pickup and trip count per service."""
     return fact.groupBy("service_type").agg(

@@ -7,8 +7,6 @@ tasks and only partial counts cross the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -260,8 +258,3 @@ def approx_distinct_keys(trips_union: DataFrame, keys: list[str],
         F.approx_count_distinct(F.struct(*keys), rsd).cast("double").alias("approx_trip_keys"),
         F.count(F.lit(1)).alias("rows"),
     )
-
-
-def date_bounds(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetime]:
-    return dt.datetime.combine(start, dt.time()), dt.datetime.combine(
-        end + dt.timedelta(days=1), dt.time())

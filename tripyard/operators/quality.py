@@ -134,10 +134,6 @@ RELATIONSHIPS = [
     ("fact_trips", "rate_code_id", "dim_rate_code", "rate_code_id"),
 ]
 
-REPORT_SCHEMA = ("table_name string, check_name string, column_name string, "
-                 "severity string, failures bigint")
-
-
 def not_null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """All not-null checks of one table in a single pass: one row per column."""
     counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns])
@@ -176,15 +172,6 @@ def _row_count(df: DataFrame, table: str, check: str, column: str | None,
     )
 
 
-def _sum_col(df: DataFrame, col: str, table: str, check: str, column: str | None,
-             severity: str = "error") -> DataFrame:
-    return df.agg(F.coalesce(F.sum(col), F.lit(0)).alias("failures")).select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-        F.lit(column).cast("string").alias("column_name"), F.lit(severity).alias("severity"),
-        F.col("failures").cast("bigint"),
-    )
-
-
 def _row_specs(table: str) -> list[tuple[str, str | None, str, Column]]:
     specs = [("not_null", c, "error", F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
     for t, col, values in ACCEPTED:
@@ -271,7 +258,3 @@ def relationships_report(child: DataFrame, checks: list[tuple[str, DataFrame, st
     """Orphan values of several foreign keys of ``child``, with counts and severity."""
     return check_relationships_together(child, checks).select(
         "column_name", "value", "occurrences", F.lit(severity).alias("severity"))
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)

@@ -12,7 +12,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.profiles import expected_months
 from tripyard.schemas import GREEN_CSV_COLUMNS, YELLOW_CSV_COLUMNS
 from tripyard.session import fresh_dir, hadoop_fs, list_dirs, path_exists, rename, use_utc
 from tripyard.sources import csv_lines as csv
@@ -82,6 +81,13 @@ def validate_trip_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return validate_trip_files(spark, folder, fresh_dir(spark, "quarantine_lines"))
 
 
+def with_file_month(df: DataFrame) -> DataFrame:
+    """Add the ``year`` and ``month`` named in ``file_name`` (``..._yyyy-mm_...``)."""
+    pattern = r"_(\d{4})-(\d{2})"
+    return (df.withColumn("year", F.regexp_extract("file_name", pattern, 1).cast("int"))
+            .withColumn("month", F.regexp_extract("file_name", pattern, 2).cast("int")))
+
+
 def ingest_months(spark: SparkSession, folder: str, lake: str, service: str,
                   years: list[int], months: list[int] | None = None,
                   keep_csv: bool = False) -> DataFrame:
@@ -97,21 +103,13 @@ def ingest_months(spark: SparkSession, folder: str, lake: str, service: str,
     use_utc(spark)
     months = months or list(range(1, 13))
     columns = YELLOW_CSV_COLUMNS if service == "yellow" else GREEN_CSV_COLUMNS
-    lines = read_text_lines(spark, service_glob(folder, service))
-    ym = F.regexp_extract("file_name", r"_(\d{4})-(\d{2})_", 0)
-    lines = lines.withColumn("year", F.regexp_extract("file_name", r"_(\d{4})-(\d{2})", 1)
-                             .cast("int")).withColumn(
-        "month", F.regexp_extract("file_name", r"_(\d{4})-(\d{2})", 2).cast("int"))
-    del ym
+    lines = with_file_month(read_text_lines(spark, service_glob(folder, service)))
     wanted = lines.where(F.col("year").isin(years) & F.col("month").isin(months))
     rows, bad = csv.bind_by_header(wanted, columns)
-    rows = rows.join(wanted.select("file_name", "line_number", "year", "month"),
-                     ["file_name", "line_number"])
+    rows, bad = with_file_month(rows), with_file_month(bad)
     status = (
-        wanted.select("year", "month").distinct().alias("m")
-        .join(bad.join(wanted.select("file_name", "line_number", "year", "month"),
-                       ["file_name", "line_number"])
-              .groupBy("year", "month").agg(F.count(F.lit(1)).alias("bad")),
+        wanted.groupBy("year", "month").agg(F.count(F.lit(1)).alias("_lines"))
+        .join(bad.groupBy("year", "month").agg(F.count(F.lit(1)).alias("bad")),
               ["year", "month"], "left")
         .join(rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")),
               ["year", "month"], "left")
@@ -158,17 +156,6 @@ def ingest_months_to_lake_job(spark: SparkSession, folder: str) -> DataFrame:
                          keep_csv=True)
 
 
-__all__ = [
-    "expected_months",
-    "external_trip_tables_job",
-    "ingest_months",
-    "ingest_months_to_lake_job",
-    "read_inferred_csv_job",
-    "read_positional_csv_job",
-    "read_typed_csv_job",
-    "validate_trip_files_job",
-]
-
 
 class MalformedFileError(ValueError):
     """A delivered file holds lines that do not parse under its declared schema."""

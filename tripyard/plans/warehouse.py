@@ -170,6 +170,11 @@ def borough_month_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return agg.borough_month_revenue(w.fact_trips(), w.dim_zones())
 
 
+def payment_mix_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return agg.payment_mix_by_month(w.fact_trips(), w.dim_payment_type())
+
+
 def last_load_job(spark: SparkSession, root: str) -> DataFrame:
     return agg.last_load(Warehouse(spark, root).fact_trips())
 
@@ -353,6 +358,16 @@ LEFT JOIN ({DIM_ZONES_SQL}) p ON f.pickup_location_id = p.location_id
 LEFT JOIN ({DIM_ZONES_SQL}) d ON f.dropoff_location_id = d.location_id
 """
 
+PAYMENT_MIX_BY_MONTH_SQL = f"""
+SELECT CAST(year(f.pickup_datetime) AS INTEGER) AS year,
+       CAST(month(f.pickup_datetime) AS INTEGER) AS month, f.service_type,
+       f.payment_type_id, p.payment_type_description, count(*) AS trips,
+       {exact_sum_sql('f.total_amount')} AS revenue
+FROM ({FACT_TRIPS_SQL}) f LEFT JOIN ({DIM_PAYMENT_TYPE_SQL}) p
+  ON f.payment_type_id = p.payment_type_id
+GROUP BY 1, 2, 3, 4, 5
+"""
+
 LAST_LOAD_SQL = f"""
 SELECT service_type, max(pickup_datetime) AS last_trip_date, count(*) AS total_trips
 FROM ({FACT_TRIPS_SQL}) GROUP BY 1

@@ -75,14 +75,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, jpath = hadoop_fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
-
-
-def checkpointed(df):
-    """``df`` computed once and saved below the shared folder (lineage cut).
-
-    Unlike a cache, the saved copy survives the loss of the executors that computed it.
-    """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/rdd")
-    return df.checkpoint(eager=True)
