@@ -57,17 +57,21 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str,
                   cluster_by: list[str] | None = None) -> DataFrame:
     """Replace catalog table ``name`` with ``df``, stored at the fresh folder ``path``.
 
-    The old table definition is dropped from the catalog and the name now points at the
-    new data, so readers see either the old or the new table in full.  Nothing is
-    deleted: the earlier version's folder is left to the storage's retention rules.
+    The new data is written in full to its own folder; only then is the old definition
+    dropped and the name pointed at the new folder.  Readers never see a half-written
+    table, though between the drop and the create the name is briefly absent (Parquet
+    tables have no atomic replace).  Nothing is deleted: the earlier version's folder is
+    left to the storage's retention rules.
     """
     out = cluster(df, partition_by or [], cluster_by or [])
-    if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = out.write.format("parquet").option("path", path)
+    writer = out.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    writer.save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name)
 
 
