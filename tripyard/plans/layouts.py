@@ -160,3 +160,35 @@ VENDOR_TRIPS_IN_RANGE_SQL = """
 SELECT count(*) AS trips FROM yellow_trips WHERE VendorID = 1
 AND CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2019-06-01' AND DATE '2020-12-31'
 """
+
+
+def _layout_sql() -> dict[str, str]:
+    from tripyard.plans.warehouse import (
+        DIM_PAYMENT_TYPE_SQL,
+        DIM_VENDOR_SQL,
+        DIM_ZONES_SQL,
+        FACT_TRIPS_SQL,
+        MART_MONTH_REVENUE_SQL,
+        MART_ZONES_STATS_SQL,
+        TRIPS_UNION_SQL,
+    )
+    objects = [("trips_union", "view", TRIPS_UNION_SQL), ("fact_trips", "table", FACT_TRIPS_SQL),
+               ("dim_vendor", "table", DIM_VENDOR_SQL), ("dim_zones", "table", DIM_ZONES_SQL),
+               ("dim_payment_type", "table", DIM_PAYMENT_TYPE_SQL),
+               ("dim_rate_code", "table", "SELECT * FROM range(7)"),
+               ("mart_month_revenue", "table", MART_MONTH_REVENUE_SQL),
+               ("mart_zones_stats", "table", MART_ZONES_STATS_SQL)]
+    return {
+        "time": f"SELECT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month "
+                f"FROM ({FACT_TRIPS_SQL})",
+        "clustered": FACT_TRIPS_SQL,
+        "materialize": " UNION ALL ".join(
+            f"SELECT '{n}' AS name, '{k}' AS kind, count(*) AS rows FROM ({q})"
+            for n, k, q in objects),
+    }
+
+
+# DuckDB SQL stating what the fact layouts and the published objects hold.
+WRITE_TIME_PARTITIONED_FACT_SQL = _layout_sql()["time"]
+WRITE_CLUSTERED_FACT_SQL = _layout_sql()["clustered"]
+MATERIALIZE_MARTS_SQL = _layout_sql()["materialize"]
