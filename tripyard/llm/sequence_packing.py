@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table, stored
-from tripyard.llm.token_ids import TextEncoder, read_tokenizer
+from tripyard.llm.token_ids import read_tokenizer, worker_encoder
 
 CAPACITY = 2048
 END_ID = 0
@@ -152,7 +152,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -29,14 +29,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table, stored
-from tripyard.llm.token_ids import TextEncoder, read_tokenizer
+from tripyard.llm.token_ids import read_tokenizer, worker_encoder
 from tripyard.session import fresh_dir
 
 END_ID = 2
 MAX_BITS = 20
 STRETCH = 256
-BLOCK_IDS = 1 << 19
-BLOCK_SCHEMA = "start long, doc_ids array<{id}>, n_tokens array<long>, {data} binary"
+BLOCK_IDS = 1 << 18
 
 
 def code_lengths(counts: dict[int, int], max_bits: int = MAX_BITS) -> dict[int, int]:
@@ -87,7 +86,7 @@ class HuffmanCode:
 
     def decoder(self) -> tuple[np.ndarray, np.ndarray]:
         """Id and code length by the next ``longest`` bits."""
-        return np.repeat(self.ids, self.spans), np.repeat(self.bits.astype(np.int64), self.spans)
+        return np.repeat(self.ids, self.spans), np.repeat(self.bits, self.spans)
 
 
 def encode_ids(ids: np.ndarray, codes: np.ndarray, bits: np.ndarray) -> tuple[bytes, bytes]:
@@ -125,20 +124,27 @@ def decode_ids(data: bytes, offsets: bytes, count: int, ids: np.ndarray, bits: n
 
 
 def _blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Encoded documents in order, in blocks; ``start`` counts within the task's part."""
+    """Encoded documents in order, in blocks; ``start`` counts within the task's part.
+
+    The last block of a part also has how often each id occurs in the part.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        start, held = 0, []
-
-        def block() -> pd.DataFrame:
-            nonlocal start, held
-            row = (start, [i for i, _ in held], [len(b) // 4 for _, b in held], b"".join(b for _, b in held))
-            start, held = start + sum(row[2]), []
-            return pd.DataFrame([row], columns=["start", "doc_ids", "n_tokens", "ids"])
+        encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        start, held, size, total = 0, [], 0, np.zeros(0, np.int64)
+
+        def block(last: bool = False) -> pd.DataFrame:
+            nonlocal start, held, total
+            ids = b"".join(b for _, b in held)
+            here = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+            here[:len(total)] += total
+            total = here
+            found = np.flatnonzero(total) if last else []
+            row = (start, [i for i, _ in held], [len(b) // 4 for _, b in held], ids, found, total[found] if last else [])
+            start, held = start + len(ids) // 4, []
+            return pd.DataFrame([row], columns=["start", "doc_ids", "n_tokens", "ids", "found", "times"])
 
-        size = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 held.append((None if pd.isna(doc_id) else doc_id, encoder.encode(text) + end))
@@ -146,10 +152,10 @@ def _blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 if size >= BLOCK_IDS:
                     yield block()
                     size = 0
-        if held:
-            yield block()
+        if start or held:
+            yield block(last=True)
 
-    return docs.mapInPandas(encode, BLOCK_SCHEMA.format(id=id_type, data="ids"))
+    return docs.mapInPandas(encode, f"start long, doc_ids array<{id_type}>, n_tokens array<long>, ids binary, found array<long>, times array<long>")
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID,
@@ -167,18 +173,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         _blocks(ordered.select("doc_id", "text"), tokenizer, end_id)
         .withColumn("part", F.spark_partition_id()), "token_blocks", compression="zstd")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for data in batch["ids"]:
-                here = np.bincount(np.frombuffer(data, "<u4"), minlength=len(total))
-                here[:len(total)] += total
-                total = here
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"id": found, "n": total[found]})
-
     # One row per id of the vocabulary.
-    counts = blocks.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = blocks.select(F.explode(F.arrays_zip("found", "times"))).groupBy(
+        F.col("col.found").alias("id")).agg(F.sum("col.times").alias("n"))
     lengths = code_lengths({r.id: r.n for r in counts.collect()}, max_bits)
     spark.createDataFrame(sorted(lengths.items()), "id long, bits int").coalesce(1).write.parquet(f"{path}/code")
     codes, bits = HuffmanCode(lengths).encoder()
@@ -189,10 +186,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             [encode_ids(np.frombuffer(i, "<u4"), codes, bits) for i in ids], columns=["bits", "offsets"])
 
     sizes = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
-    # One row per part reaches this window.
+    # One row per part, of which there are as many as shuffle partitions.
     before = blocks.groupBy("part").agg(F.sum(sizes).alias("_size")).select(
         "part", (F.sum("_size").over(W.orderBy("part")) - F.col("_size")).alias("_before"))
-    blocks.join(before, "part").withColumn("_code", encoded("ids")).select(
+    blocks.where(F.size("doc_ids") > 0).join(F.broadcast(before), "part").withColumn("_code", encoded("ids")).select(
         (F.col("start") + F.col("_before")).alias("start"), "doc_ids", "n_tokens", "_code.bits", "_code.offsets",
     ).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 

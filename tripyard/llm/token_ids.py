@@ -6,6 +6,7 @@ import json
 import os
 import re
 import sys
+import types
 from array import array
 from collections.abc import Callable
 
@@ -54,7 +55,7 @@ class TextEncoder:
     occurrence.  Other tokenizers get every text whole.
     """
 
-    def __init__(self, content: str, kept_words: int = 500_000):
+    def __init__(self, content: str, kept_words: int = 300_000):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.kept_words = kept_words
@@ -105,3 +106,11 @@ class TextEncoder:
             return self.words[letters] + self.marks[marks]
         pieces = self.model.tokenize((space + letters).translate(self.letters))
         return _packed([p.id for p in pieces]) + (self.marks[marks] if marks else b"")
+
+
+def worker_encoder(content: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    state = sys.modules.setdefault("_token_encoder", types.ModuleType("_token_encoder"))
+    if getattr(state, "content", None) != content:
+        state.content, state.encoder = content, TextEncoder(content)
+    return state.encoder
