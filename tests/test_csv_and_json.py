@@ -10,6 +10,7 @@ import tempfile
 from tripyard.plans.products import avg_price_by_brand, product_records
 from tripyard.schemas import YELLOW_CSV_COLUMNS
 from tripyard.sources import csv_lines as csv
+from pyspark.sql import functions as F
 from tripyard.sources.json_records import explode_records, project_with_default
 from tripyard.sources.text_lines import read_text_lines
 
@@ -104,8 +105,10 @@ def test_product_records(spark):
 
 def test_projection_default_and_brand_report(spark):
     items = explode_records(_feeds(spark), "body", "products")
-    projected = project_with_default(items, "record", ["brand", "price"])
-    got = sorted((r["brand"] or "<null>", r["price"] or "<null>") for r in projected.collect())
+    projected = project_with_default(items, "record", ["brand", "price"]).select(
+        F.try_variant_get("brand", "$", "string").alias("brand"),
+        "price", F.try_variant_get("price", "$", "string").alias("price_text"))
+    got = sorted((r["brand"] or "<null>", r["price_text"] or "<null>") for r in projected.collect())
     assert ("N/A", "cheap") in got and ("<null>", "3.25") in got and (" Acme", "N/A") in got
     report = [tuple(r) for r in avg_price_by_brand(projected).collect()]
     assert report[0] == ("Acme", 11.0)

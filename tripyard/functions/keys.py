@@ -50,6 +50,14 @@ def row_fingerprint(df: DataFrame, columns: list[str], binary: bool = True) -> C
 
 
 def surrogate_key(df: DataFrame, columns: list[str]) -> Column:
-    """Null-safe, delimited MD5 of a business key, as 32 lower-case hex characters."""
-    parts = [F.coalesce(render_text(df, c), F.lit(NULL_MARKER)) for c in columns]
+    """Null-safe, delimited MD5 of a business key, as 32 lower-case hex characters.
+
+    Unlike the load fingerprints it tells timestamps apart that differ by less than a second.
+    """
+    def text(column: str) -> Column:
+        if isinstance(df.schema[column].dataType, (TimestampNTZType, TimestampType)):
+            return F.col(column).cast("string")  # a fraction is written only if there is one
+        return render_text(df, column)
+
+    parts = [F.coalesce(text(c), F.lit(NULL_MARKER)) for c in columns]
     return F.md5(F.concat_ws("-", *parts))

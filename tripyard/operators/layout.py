@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.measures import month_start
+from tripyard.session import list_dirs
 
 
 def add_time_partition(df: DataFrame, ts: str, grain: str = "month",
@@ -22,22 +23,25 @@ def add_time_partition(df: DataFrame, ts: str, grain: str = "month",
 
 def cluster(df: DataFrame, partition_by: list[str], cluster_by: list[str],
             num_partitions: int | None = None) -> DataFrame:
-    """Spread rows over write tasks by the partition columns, then sort inside tasks.
+    """Spread rows over write tasks, then sort inside tasks.
 
-    A ``rebalance`` on the partition columns hashes rows by partition value and lets
-    adaptive execution split a heavy value (a busy month) over several tasks and merge
-    light ones, so file sizes stay even without a sampling pass over the input.  Sorting
-    inside each task by the partition and cluster columns gives every file tight
-    min/max statistics on the cluster columns, which lets Parquet readers skip files and
-    row groups.  ``num_partitions`` instead fixes the number of write tasks.
+    With cluster columns, tasks get ranges of the partition and cluster columns: a busy month
+    is split where its cluster values change, and each file holds few of them, so a filter on
+    a cluster column skips the other files by their min/max statistics.  Without cluster
+    columns a ``rebalance`` on the partition columns splits busy months without sampling the
+    input.  Adaptive execution merges small tasks; ``num_partitions`` fixes their number.
     """
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
-    if num_partitions:
-        out = df.repartition(num_partitions, *(partition_by or cluster_by))
+    if cluster_by:
+        # The hash splits a range whose rows all have the same keys.
+        ranges = [*keys, F.xxhash64(*df.columns)]
+        out = df.repartitionByRange(*([num_partitions] if num_partitions else []), *ranges)
+    elif num_partitions:
+        out = df.repartition(num_partitions, *partition_by)
     else:
-        out = df.hint("rebalance", *(partition_by or cluster_by))
+        out = df.hint("rebalance", *partition_by)
     return out.sortWithinPartitions(*keys)
 
 
@@ -69,8 +73,12 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str,
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partition_by:
+    if partition_by and not list_dirs(spark, path):
+        # Without rows there are no partition folders to take the columns from.
+        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+    if partition_by and list_dirs(spark, path):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name)
 

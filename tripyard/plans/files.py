@@ -2,7 +2,7 @@
 exploration, an external table, line validation and conversion to a Parquet lake.
 
 Every job takes the folder holding the delivered files, named
-``{service}_tripdata_{yyyy}-{mm}_{chunk}.csv``.
+``{service}_tripdata_{yyyy}-{mm}_{chunk}.csv``, plain or compressed (``.csv.gz``).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tripyard.sources.text_lines import read_text_lines
 
 
 def service_glob(folder: str, service: str) -> str:
-    return f"{folder.rstrip('/')}/{service}_tripdata_*.csv"
+    return f"{folder.rstrip('/')}/{service}_tripdata_*.{{csv,csv.gz}}"
 
 
 def read_typed_csv(spark: SparkSession, folder: str,
@@ -55,7 +55,7 @@ def read_positional_csv_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_inferred_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """All files read with their own headers, every value as text, in long form."""
-    lines = read_text_lines(spark, f"{folder.rstrip('/')}/*_tripdata_*.csv")
+    lines = read_text_lines(spark, service_glob(folder, "*"))
     return csv.long_form(lines)
 
 
@@ -69,7 +69,7 @@ def validate_trip_files(spark: SparkSession, folder: str,
                         quarantine_path: str | None = None) -> DataFrame:
     """Every malformed line of every file with its reason; the lines themselves are
     kept in the quarantine table when ``quarantine_path`` is given."""
-    lines = read_text_lines(spark, f"{folder.rstrip('/')}/*_tripdata_*.csv")
+    lines = read_text_lines(spark, service_glob(folder, "*"))
     bad = csv.validate_lines(lines)
     if quarantine_path:
         bad.write.mode("append").parquet(quarantine_path)
@@ -92,7 +92,8 @@ def ingest_months(spark: SparkSession, folder: str, lake: str, service: str,
                   years: list[int], months: list[int] | None = None,
                   keep_csv: bool = False) -> DataFrame:
     """Convert monthly CSV chunks to typed Parquet under ``lake`` and report per
-    requested month: 'skip' (no chunk), 'error' (a malformed line; nothing written) or
+    requested month: 'skip' (no chunk), 'error' (a malformed line; nothing written),
+    'exists' (the lake has the month already; it stays as it is and nothing is written) or
     'ok' (rows written).
 
     All chunks are parsed in one distributed pass; a per-month aggregate decides the
@@ -116,14 +117,16 @@ def ingest_months(spark: SparkSession, folder: str, lake: str, service: str,
     )
     # One row per delivered month: small enough for the driver.
     found = {(r["year"], r["month"]): (r["bad"] or 0, r["n"] or 0) for r in status.collect()}
-    ok = [(y, m) for (y, m), (b, _) in found.items() if b == 0]
+    there = {(y, m) for y, m in found
+             if path_exists(spark, f"{lake.rstrip('/')}/{service}/year={y}/month={m}")}
+    ok = [(y, m) for (y, m), (b, _) in found.items() if b == 0 and (y, m) not in there]
     if ok:
         ok_cond = None
         for y, m in ok:
             c = (F.col("year") == y) & (F.col("month") == m)
             ok_cond = c if ok_cond is None else ok_cond | c
         stage = f"{lake.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
-        (rows.where(ok_cond).repartition("year", "month")
+        (rows.where(ok_cond).hint("rebalance", "year", "month")
          .write.partitionBy("year", "month").parquet(f"{stage}/{service}"))
         if keep_csv:
             (wanted.where(ok_cond).repartition("file_name")
@@ -145,6 +148,8 @@ def ingest_months(spark: SparkSession, folder: str, lake: str, service: str,
                 report.append((y, m, name, "skip", 0))
             elif found[(y, m)][0] > 0:
                 report.append((y, m, name, "error", 0))
+            elif (y, m) in there:
+                report.append((y, m, name, "exists", 0))
             else:
                 report.append((y, m, name, "ok", int(found[(y, m)][1])))
     return spark.createDataFrame(

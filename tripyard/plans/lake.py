@@ -26,11 +26,10 @@ def clean_trips(frames: dict[str, DataFrame], year: int = 2020) -> DataFrame:
 def append_partitioned(df: DataFrame, path: str, by: list[str] = LAKE_PARTITIONS) -> None:
     """Append Parquet partitioned by ``by``.
 
-    Rows are shuffled by the partition columns first, so each lake partition is written
-    by few tasks instead of one small file per task and partition; adaptive execution
-    sizes the shuffle.  Appending again adds the rows again (not idempotent).
+    Rows are dealt by the partition columns first, so each lake partition is written by few
+    tasks; adaptive execution splits a busy month over several.  Appending again adds the rows again (not idempotent).
     """
-    df.repartition(*by).write.mode("append").partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(path)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -59,24 +58,31 @@ def _lake(spark: SparkSession, root: str) -> DataFrame:
     return build_clean_lake(spark, {"yellow": t.yellow, "green": t.green}, path)
 
 
+def _cleaned_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The lake's rows, straight from the deliveries: a report need not store them."""
+    use_utc(spark)
+    t = TripTables(spark, root)
+    return clean_trips({"yellow": t.yellow, "green": t.green})
+
+
 def build_clean_lake_job(spark: SparkSession, root: str) -> DataFrame:
     return _lake(spark, root).select(*LAKE_COLUMNS)
 
 
 def trips_by_service_job(spark: SparkSession, root: str) -> DataFrame:
-    return agg.trips_by_service(_lake(spark, root))
+    return agg.trips_by_service(_cleaned_deliveries(spark, root))
 
 
 def avg_distance_by_service_job(spark: SparkSession, root: str) -> DataFrame:
-    return agg.avg_distance_by_service(_lake(spark, root))
+    return agg.avg_distance_by_service(_cleaned_deliveries(spark, root))
 
 
 def revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    return agg.revenue_by_month(_lake(spark, root))
+    return agg.revenue_by_month(_cleaned_deliveries(spark, root))
 
 
 def avg_duration_by_service_job(spark: SparkSession, root: str) -> DataFrame:
-    return agg.avg_duration_by_service(_lake(spark, root))
+    return agg.avg_duration_by_service(_cleaned_deliveries(spark, root))
 
 
 def partition_stats(spark: SparkSession, path: str, table_name: str,

@@ -7,24 +7,20 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.measures import exact_mean
 from tripyard.session import fresh_dir
-from tripyard.sources.json_records import explode_records, field, project_with_default
+from tripyard.sources.json_records import (
+    explode_records,
+    field,
+    number,
+    project_with_default,
+    unparsed,
+)
 from tripyard.sources.tables import TripTables
 
-# A JSON string price counts only when it reads as a plain decimal number.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
-
-
-def price_value(text: str = "price") -> F.Column:
-    """Numeric price from its projected JSON text; null for other text."""
-    c = F.col(text)
-    return F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast("decimal(38,9)"))
-
 
 def product_records(feeds: DataFrame) -> DataFrame:
     """One row per product of each fetched page (repeated products stay)."""
     items = explode_records(feeds, "body", "products", keep=["doc_id"])
     rec = F.col("record")
-    price_text = field(rec, "price", "string")
     return items.select(
         "doc_id",
         F.col("item_index").cast("int").alias("item_index"),
@@ -32,8 +28,7 @@ def product_records(feeds: DataFrame) -> DataFrame:
         field(rec, "title", "string").alias("title"),
         field(rec, "category", "string").alias("category"),
         field(rec, "brand", "string").alias("brand"),
-        F.when(price_text.rlike(DECIMAL_TEXT), F.trim(price_text).try_cast("double"))
-        .alias("price"),
+        number(field(rec, "price", "variant"), "double").alias("price"),
         field(rec, "tags", "array<string>").alias("tags"),
     )
 
@@ -42,7 +37,7 @@ def avg_price_by_brand(projected: DataFrame) -> DataFrame:
     """Exact mean price per projected brand, rounded half away from zero, highest
     first; a brand with no numeric price has a null average."""
     return (
-        projected.groupBy("brand").agg(exact_mean(price_value()).alias("avg_price"))
+        projected.groupBy("brand").agg(exact_mean(number(F.col("price"), "decimal(38,9)")).alias("avg_price"))
         .orderBy(F.col("avg_price").desc_nulls_last(), F.col("brand").asc_nulls_last())
     )
 
@@ -55,13 +50,22 @@ def products_report(spark: SparkSession, feeds: DataFrame, out_path: str,
     columns = columns or ["brand", "price"]
     items = explode_records(feeds, "body", "products")
     projected = project_with_default(items, "record", columns, default)
-    projected.write.json(out_path)
-    written = spark.read.schema(", ".join(f"`{c}` string" for c in columns)).json(out_path)
+    projected.write.option("ignoreNullFields", False).json(out_path)
+    kinds = {"brand": "string"}
+    written = spark.read.schema(
+        ", ".join(f"`{c}` {kinds.get(c, 'variant')}" for c in columns)).json(out_path)
     return avg_price_by_brand(written)
 
 
+def read_product_records(feeds: DataFrame, quarantine_path: str) -> DataFrame:
+    """Products of all pages; pages that do not parse are kept at ``quarantine_path``."""
+    unparsed(feeds, "body").write.mode("append").parquet(quarantine_path)
+    return product_records(feeds)
+
+
 def read_product_records_job(spark: SparkSession, root: str) -> DataFrame:
-    return product_records(TripTables(spark, root).product_feeds)
+    return read_product_records(
+        TripTables(spark, root).product_feeds, fresh_dir(spark, "quarantine_pages"))
 
 
 def products_json_report_job(spark: SparkSession, root: str) -> DataFrame:

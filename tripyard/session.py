@@ -60,14 +60,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically move ``src`` to ``dst`` (atomic on HDFS and local file systems)."""
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomically move ``src`` to ``dst`` (atomic on HDFS and local file systems).
+
+    Raises an error if the file system refuses, so that callers do not go on to discard
+    staged data that never arrived.
+    """
     fs, jsrc = hadoop_fs(spark, src)
     _, jdst = hadoop_fs(spark, dst)
     parent = jdst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    return bool(fs.rename(jsrc, jdst))
+    if not fs.rename(jsrc, jdst):
+        raise OSError(f"could not move {src} to {dst}")
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

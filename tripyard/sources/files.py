@@ -9,14 +9,15 @@ from pyspark.sql.types import StructType
 from tripyard.session import hadoop_fs
 
 
-def read_typed_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+def read_typed_parquet(spark: SparkSession, paths: list[str], schema: StructType,
+                       file_column: str | None = None) -> DataFrame:
     """Monthly Parquet files conformed to ``schema``.
 
     Files of one service drift between months (a code stored as long in one month and
     as double in another; an all-null column written with no type).  Reading them with
     one schema fails, so each group of files with the same physical schema is read
     natively, cast to the declared types (missing columns become typed nulls), and the
-    groups are unioned by name.
+    groups are unioned by name.  ``file_column`` adds each row's file name under that name.
     """
     groups: dict[str, list[str]] = {}
     for path in paths:
@@ -26,6 +27,8 @@ def read_typed_parquet(spark: SparkSession, paths: list[str], schema: StructType
         df = spark.read.parquet(*group)
         cols = [(F.col(f.name) if f.name in df.columns else F.lit(None))
                 .cast(f.dataType).alias(f.name) for f in schema.fields]
+        if file_column:
+            cols.append(F.col("_metadata.file_name").alias(file_column))
         part = df.select(*cols)
         out = part if out is None else out.unionByName(part)
     return out
@@ -61,8 +64,9 @@ def read_months(spark: SparkSession, root: str, service: str, year: int,
     paths = month_paths(spark, root, service, year, months, ".parquet")
     if not paths:
         raise FileNotFoundError(f"no {service} files for {year} in {root}")
-    df = read_typed_parquet(spark, paths, schema) if schema else spark.read.parquet(*paths)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    if schema:
+        return read_typed_parquet(spark, paths, schema, "source_file")
+    return spark.read.parquet(*paths).withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def load_seed(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

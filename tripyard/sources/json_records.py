@@ -7,9 +7,14 @@ path and a variant null for a JSON null.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A JSON string counts as a number only when it reads as a plain decimal.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+
 
 def explode_records(docs: DataFrame, body: str, field: str,
                     keep: list[str] | None = None) -> DataFrame:
@@ -21,6 +26,18 @@ def explode_records(docs: DataFrame, body: str, field: str,
     return parsed.select(*(keep or []), F.posexplode(items).alias("item_index", "record"))
 
 
+def unparsed(docs: DataFrame, body: str) -> DataFrame:
+    """The documents that are no valid JSON (a repeated key counts as invalid)."""
+    return docs.where(F.col(body).isNotNull() & F.try_parse_json(F.col(body)).isNull())
+
+
+def number(value: Column, dtype: str) -> Column:
+    """A variant as a number: JSON numbers, and strings that read as plain decimals."""
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    return F.when(kind == "STRING", F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast(dtype))).when(
+        kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(value, "$", dtype))
+
+
 def field(record: Column, name: str, dtype: str) -> Column:
     """``record.name`` cast to ``dtype``; null when absent, null or not castable."""
     return F.try_variant_get(record, f"$.{name}", dtype)
@@ -32,14 +49,9 @@ def is_absent(record: Column, name: str) -> Column:
 
 def project_with_default(records: DataFrame, record: str, columns: list[str],
                          default: str = "N/A") -> DataFrame:
-    """Keep ``columns`` chosen at run time.  An absent key takes ``default``; an
-    explicit JSON null stays null; other values are kept as their JSON text (strings
-    unquoted)."""
-    rec = F.col(record)
-    out = []
-    for name in columns:
-        value = F.try_variant_get(rec, f"$.{name}", "variant")
-        text = F.when(F.is_variant_null(value), F.lit(None).cast("string")).otherwise(
-            F.try_variant_get(rec, f"$.{name}", "string"))
-        out.append(F.when(value.isNull(), F.lit(default)).otherwise(text).alias(name))
-    return records.select(*out)
+    """Keep ``columns`` chosen at run time, as variants.  An absent key takes ``default``;
+    other values, explicit JSON nulls included, stay as they are."""
+    absent = F.parse_json(F.lit(json.dumps(default)))
+    return records.select(*[
+        F.coalesce(F.try_variant_get(F.col(record), f"$.{name}", "variant"), absent).alias(name)
+        for name in columns])

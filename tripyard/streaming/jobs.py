@@ -35,7 +35,10 @@ def prefer_rocksdb(spark: SparkSession) -> None:
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType,
                 files_per_batch: int = 1) -> DataFrame:
+    """New Parquet files of ``folder``, whatever their time stamps: copies often keep those
+    of the original, and Spark would pass over files a week older than the newest."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", "36500d")
             .parquet(folder))
 
 
