@@ -119,6 +119,8 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
         rows = [(t, []) if k is None or not t else without_known(t, set(k), chunking) for t, k in zip(texts, known)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
+    # Else a filter on the result would run the function a second time.
+    cleaned = cleaned.asNondeterministic()
     joined = docs.drop("removed").join(known, F.col("doc_id") == F.col("_doc_id"), "left")
     return joined.withColumn("_clean", cleaned("text", "_known")).withColumns(
         {"text": F.col("_clean.text"), "removed": F.col("_clean.removed")}).drop("_doc_id", "_known", "_clean")

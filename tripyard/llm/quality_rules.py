@@ -130,7 +130,7 @@ def judge_documents(rated: DataFrame, limits: RuleLimits = RuleLimits()) -> Data
     an empty result.  The rows are stored once, as both the hosts and the verdicts need
     them; drop the text before where only the verdict is wanted.
     """
-    rated = stored(rated, "rated_documents")
+    rated = stored(rated, "rated_documents", compression="zstd")
     hosts = host_verdicts(rated, limits).select(
         F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"),
         F.col("rejected").alias("_rejected"))
