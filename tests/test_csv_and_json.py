@@ -12,7 +12,9 @@ from tripyard.schemas import YELLOW_CSV_COLUMNS
 from tripyard.sources import csv_lines as csv
 from pyspark.sql import functions as F
 from tripyard.sources.json_records import explode_records, project_with_default
-from tripyard.sources.text_lines import read_text_lines
+from tripyard.plans import files
+from tripyard.sources.files import read_inferred_csv
+from tripyard.sources.text_lines import read_lines_and_firsts, read_text_lines
 
 HEADER = ",".join(YELLOW_CSV_COLUMNS)
 GOOD = "1,2020-01-01 10:00:00,2020-01-01 10:10:00,1.0,1.5,1,N,1,23,1,10,0,0.5,0,0,0.3,12.8,2.5"
@@ -113,3 +115,28 @@ def test_projection_default_and_brand_report(spark):
     report = [tuple(r) for r in avg_price_by_brand(projected).collect()]
     assert report[0] == ("Acme", 11.0)
     assert dict(report)[None] == 3.25 and dict(report)["N/A"] is None
+
+
+def test_external_table_splits_on_line_feeds_only(spark, tmp_path):
+    body = "\n".join([HEADER, GOOD.replace(",N,", ",N\rY,"), GOOD + "\r", "", GOOD])
+    (tmp_path / "yellow_tripdata_2020-01_0.csv").write_bytes(body.encode())
+    table = files.external_trip_tables_job(spark, str(tmp_path), "external_test")
+    got = {r.line_number: (r.store_and_fwd_flag, r.congestion_surcharge) for r in table.collect()}
+    assert got == {2: ("N\rY", "2.5"), 3: ("N", "2.5"), 5: ("N", "2.5")}
+
+
+def test_lines_are_not_shuffled_to_be_numbered_and_bound(spark, tmp_path):
+    (tmp_path / "yellow_tripdata_2020-01_0.csv").write_text("\n".join([HEADER, GOOD, GOOD]))
+    lines, firsts = read_lines_and_firsts(spark, str(tmp_path))
+    rows, _ = csv.bind_by_header(lines, YELLOW_CSV_COLUMNS, firsts)
+    assert rows.count() == 2
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") >= 2
+
+
+def test_inferred_types(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text(HEADER + "\n" + GOOD + "\n")
+    kinds = dict(read_inferred_csv(spark, str(tmp_path), infer=True).dtypes)
+    assert (kinds["VendorID"], kinds["trip_distance"], kinds["store_and_fwd_flag"]) == ("int", "double", "string")
+    assert kinds["tpep_pickup_datetime"].startswith("timestamp")
+    assert set(dict(read_inferred_csv(spark, str(tmp_path)).dtypes).values()) == {"string"}

@@ -236,11 +236,9 @@ def corrected_redelivery_report(frames: dict[str, DataFrame]) -> DataFrame:
         raw.groupBy(*keys).agg(
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
-            F.countDistinct("source_file").alias("_files"),
             F.countDistinct(F.struct("fare_amount", "total_amount")).alias("versions"),
         )
-        .where((F.col("_files") > 1) & (F.col("versions") > 1))
-        .drop("_files")
+        .where((F.col("first_file") != F.col("last_file")) & (F.col("versions") > 1))
     )
 
 

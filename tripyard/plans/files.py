@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripyard.schemas import GREEN_CSV_COLUMNS, YELLOW_CSV_COLUMNS
 from tripyard.session import fresh_dir, hadoop_fs, list_dirs, path_exists, rename, use_utc
 from tripyard.sources import csv_lines as csv
-from tripyard.sources.text_lines import read_text_lines
+from tripyard.sources.text_lines import read_lines_and_firsts, read_text_lines
 
 
 def service_glob(folder: str, service: str) -> str:
@@ -27,8 +27,9 @@ def read_typed_csv(spark: SparkSession, folder: str,
     """Yellow files bound by header name under the typed schema.  Malformed lines are
     written to ``quarantine_path`` (file name, line number, line) when given."""
     use_utc(spark)
-    lines = read_text_lines(spark, service_glob(folder, "yellow"))
-    rows, bad = csv.bind_by_header(lines, YELLOW_CSV_COLUMNS)
+    lines, firsts = read_lines_and_firsts(spark, service_glob(folder, "yellow"))
+    store = fresh_dir(spark, "parsed_lines") if quarantine_path else None
+    rows, bad = csv.bind_by_header(lines, YELLOW_CSV_COLUMNS, firsts, store)
     if quarantine_path:
         bad.write.mode("append").parquet(quarantine_path)
     return rows
@@ -43,7 +44,8 @@ def read_positional_csv(spark: SparkSession, folder: str,
     """Green files bound by position to the 20 green columns."""
     use_utc(spark)
     lines = read_text_lines(spark, service_glob(folder, "green"))
-    rows, bad = csv.bind_by_position(lines, GREEN_CSV_COLUMNS)
+    store = fresh_dir(spark, "parsed_lines") if quarantine_path else None
+    rows, bad = csv.bind_by_position(lines, GREEN_CSV_COLUMNS, store=store)
     if quarantine_path:
         bad.write.mode("append").parquet(quarantine_path)
     return rows
@@ -55,8 +57,7 @@ def read_positional_csv_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_inferred_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """All files read with their own headers, every value as text, in long form."""
-    lines = read_text_lines(spark, service_glob(folder, "*"))
-    return csv.long_form(lines)
+    return csv.long_form(*read_lines_and_firsts(spark, service_glob(folder, "*")))
 
 
 def external_trip_tables_job(spark: SparkSession, folder: str,
@@ -69,8 +70,7 @@ def validate_trip_files(spark: SparkSession, folder: str,
                         quarantine_path: str | None = None) -> DataFrame:
     """Every malformed line of every file with its reason; the lines themselves are
     kept in the quarantine table when ``quarantine_path`` is given."""
-    lines = read_text_lines(spark, service_glob(folder, "*"))
-    bad = csv.validate_lines(lines)
+    bad = csv.validate_lines(*read_lines_and_firsts(spark, service_glob(folder, "*")))
     if quarantine_path:
         bad.write.mode("append").parquet(quarantine_path)
         bad = spark.read.parquet(quarantine_path)
@@ -104,9 +104,10 @@ def ingest_months(spark: SparkSession, folder: str, lake: str, service: str,
     use_utc(spark)
     months = months or list(range(1, 13))
     columns = YELLOW_CSV_COLUMNS if service == "yellow" else GREEN_CSV_COLUMNS
-    lines = with_file_month(read_text_lines(spark, service_glob(folder, service)))
+    lines, firsts = read_lines_and_firsts(spark, service_glob(folder, service))
+    lines = with_file_month(lines)
     wanted = lines.where(F.col("year").isin(years) & F.col("month").isin(months))
-    rows, bad = csv.bind_by_header(wanted, columns)
+    rows, bad = csv.bind_by_header(wanted, columns, firsts, fresh_dir(spark, "parsed_lines"))
     rows, bad = with_file_month(rows), with_file_month(bad)
     status = (
         wanted.groupBy("year", "month").agg(F.count(F.lit(1)).alias("_lines"))
@@ -175,7 +176,8 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, service: str) -> int
     """
     use_utc(spark)
     columns = YELLOW_CSV_COLUMNS if service == "yellow" else GREEN_CSV_COLUMNS
-    rows, bad = csv.bind_by_header(read_text_lines(spark, src), columns)
+    lines, firsts = read_lines_and_firsts(spark, src)
+    rows, bad = csv.bind_by_header(lines, columns, firsts, fresh_dir(spark, "parsed_lines"))
     first_bad = bad.orderBy("file_name", "line_number").limit(1).collect()
     if first_bad:
         r = first_bad[0]

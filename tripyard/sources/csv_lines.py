@@ -75,22 +75,23 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
+def with_headers(lines: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Data lines joined to their file's header.
 
-    The header side has one row per file; adaptive execution measures it after its
-    shuffle and broadcasts it when it is under the broadcast threshold, so the data
-    lines are not shuffled for this join.
+    ``firsts`` are the files' first lines where the reader has them apart: a small stored
+    table, so the planner can send it to the data lines.  Else they are sought in ``lines``.
     """
-    return data_lines(lines).join(headers(lines), "file_name")
+    return data_lines(lines).join(headers(lines if firsts is None else firsts), "file_name")
 
 
 def _typed_and_flagged(df: DataFrame, columns: list[str], too_many: Column,
-                       validate: bool = True) -> tuple[DataFrame, DataFrame]:
+                       validate: bool = True,
+                       store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """From a frame holding raw text values ``_r{i}`` per column, type each value and
     flag malformed lines.  Raw values, typed values and the flag are built in separate
     projections so that each expression is generated once and the generated code stays
-    small enough to compile."""
+    small enough to compile.  With ``store`` the parsed lines are written there once, and
+    both results read them."""
     raw = df.select("file_name", "line_number", "line", too_many.alias("_many"),
                     *[F.col(f"_r{i}") for i in range(len(columns))])
     typed_cols, ok_cols = [], []
@@ -103,13 +104,18 @@ def _typed_and_flagged(df: DataFrame, columns: list[str], too_many: Column,
     bad = F.col("_many")
     for i in range(len(columns)):
         bad = bad | ~F.col(f"_ok{i}")
-    flagged = typed.withColumn("_bad", bad)
+    flagged = typed.select("file_name", "line_number", F.when(bad, F.col("line")).alias("line"),
+                           *columns, bad.alias("_bad"))
+    if store:
+        flagged.write.parquet(store)
+        flagged = df.sparkSession.read.parquet(store)
     rows = flagged.where(~F.col("_bad")).select("file_name", "line_number", *columns)
     quarantine = flagged.where(F.col("_bad")).select("file_name", "line_number", "line")
     return rows, quarantine
 
 
-def bind_by_header(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def bind_by_header(lines: DataFrame, columns: list[str], firsts: DataFrame | None = None,
+                   store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Bind values by header name (any case) to ``columns``, typed by ``csv_kind``.
 
     A column missing from a header is null; header columns not in ``columns`` are
@@ -117,7 +123,7 @@ def bind_by_header(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
     ``file_name, line_number, *columns``; the quarantine is ``file_name, line_number,
     line`` of malformed lines.
     """
-    df = with_headers(lines).withColumn(
+    df = with_headers(lines, firsts).withColumn(
         "_lower", F.transform("names", lambda n: F.lower(n)))
     raws = []
     for i, c in enumerate(columns):
@@ -125,11 +131,12 @@ def bind_by_header(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
         raws.append(empty_to_null(F.when(idx > 0, F.try_element_at("values", idx)))
                     .alias(f"_r{i}"))
     df = df.select("file_name", "line_number", "line", "values", "names", *raws)
-    return _typed_and_flagged(df, columns, F.size("values") > F.size("names"))
+    return _typed_and_flagged(df, columns, F.size("values") > F.size("names"),
+                              store=store)
 
 
-def bind_by_position(lines: DataFrame, columns: list[str],
-                     validate: bool = True) -> tuple[DataFrame, DataFrame]:
+def bind_by_position(lines: DataFrame, columns: list[str], validate: bool = True,
+                     store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Bind values by position, whatever the header says.  Values after the last
     column are ignored; missing tail values are null.  With ``validate``, values are
     typed by ``csv_kind`` and unparseable lines go to the quarantine; otherwise all
@@ -138,13 +145,13 @@ def bind_by_position(lines: DataFrame, columns: list[str],
     raws = [empty_to_null(F.try_element_at("values", F.lit(i + 1))).alias(f"_r{i}")
             for i in range(len(columns))]
     df = df.select("file_name", "line_number", "line", *raws)
-    return _typed_and_flagged(df, columns, F.lit(False), validate)
+    return _typed_and_flagged(df, columns, F.lit(False), validate, store)
 
 
-def long_form(lines: DataFrame) -> DataFrame:
+def long_form(lines: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """One row per data line and header column, every value as text: ``file_name,
     line_number, column_name, value`` (null when empty or missing)."""
-    df = with_headers(lines)
+    df = with_headers(lines, firsts)
     exploded = df.select("file_name", "line_number", "values",
                          F.posexplode("names").alias("pos", "column_name"))
     return exploded.select(
@@ -182,12 +189,12 @@ def _kind_check_sql(name: str, value: str, declared: list[str]) -> str:
     )
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Every malformed data line, checked against its own header and the declared
     types of its service (by file name prefix): ``file_name, line_number, reason,
     column_name, line``.  ``reason`` is 'too_many_values', or 'bad_value' with the
     first header column (in header order) whose value does not parse."""
-    df = with_headers(lines)
+    df = with_headers(lines, firsts)
     checks = {}
     for service, declared in (("yellow", YELLOW_CSV_COLUMNS), ("green", GREEN_CSV_COLUMNS)):
         ok = _kind_check_sql("names[i - 1]", "try_element_at(values, i)", declared)
@@ -222,7 +229,7 @@ WITH raw AS (
   SELECT _metadata.file_path AS file_path, _metadata.file_name AS file_name,
          _metadata.file_block_start AS block_start,
          monotonically_increasing_id() AS row_id, value AS line
-  FROM text.`{glob}`
+  FROM text.`{glob}` WITH ('lineSep' = '\\n')
 ),
 blocks AS (
   SELECT file_path, block_start, count(*) AS n, min(row_id) AS first_id
