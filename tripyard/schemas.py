@@ -31,6 +31,34 @@ CSV_INTEGER_COLUMNS = {
 CSV_TEXT_COLUMNS = {"store_and_fwd_flag"}
 
 
+# What the columns of the landing tables hold.
+COLUMN_DESCRIPTIONS = {
+    "unique_row_id": "Fingerprint of vendor, times and zones; rows with a known one are not loaded",
+    "VendorID": "Company whose meter recorded the trip",
+    "tpep_pickup_datetime": "Local time at which the meter was switched on",
+    "lpep_pickup_datetime": "Local time at which the meter was switched on",
+    "tpep_dropoff_datetime": "Local time at which the meter was switched off",
+    "lpep_dropoff_datetime": "Local time at which the meter was switched off",
+    "passenger_count": "Passengers, as entered by the driver",
+    "trip_distance": "Miles by the meter",
+    "RatecodeID": "Code of the rate at the end of the trip",
+    "store_and_fwd_flag": "Y if the trip was held in the vehicle before it was sent",
+    "PULocationID": "Zone of the pickup",
+    "DOLocationID": "Zone of the dropoff",
+    "payment_type": "Code of the way of payment",
+    "trip_type": "Code: hailed on the street or dispatched",
+    "fare_amount": "Fare by time and distance, in dollars",
+    "extra": "Surcharges for rush hour and night, in dollars",
+    "mta_tax": "Transit tax, in dollars",
+    "tip_amount": "Tips by card, in dollars; cash tips are not known",
+    "tolls_amount": "Tolls of the trip, in dollars",
+    "ehail_fee": "Fee for hailing by app, in dollars",
+    "improvement_surcharge": "Flat surcharge per trip, in dollars",
+    "total_amount": "Total charged, without cash tips, in dollars",
+    "congestion_surcharge": "Surcharge for the congestion zone, in dollars",
+}
+
+
 def csv_kind(column: str) -> str:
     """'int', 'timestamp', 'text' or 'double' for a trip CSV column."""
     if column in CSV_INTEGER_COLUMNS:
