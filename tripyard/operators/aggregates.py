@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.measures import elapsed_seconds, exact_mean, exact_sum
@@ -130,6 +130,31 @@ def trips_with_zones(fact: DataFrame, zones_dim: DataFrame) -> DataFrame:
     return base
 
 
+def zone_pair_travel_times(fact: DataFrame, zones_dim: DataFrame) -> DataFrame:
+    """Whole minutes that half (``typical_minutes``) and nine tenths (``slow_minutes``) of the
+    trips from one zone to another do not exceed, per hour of pickup.
+
+    Trips are first counted per duration, of which a group has at most 1440, so the exact
+    percentiles of a busy pair come from few rows.
+    """
+    group = ["pickup_location_id", "dropoff_location_id", "pickup_hour"]
+    counted = fact.select(
+        "pickup_location_id", "dropoff_location_id", F.hour("pickup_datetime").alias("pickup_hour"),
+        "trip_duration").groupBy(*group, "trip_duration").agg(F.count(F.lit(1)).alias("_n"))
+    pair = Window.partitionBy(*group)
+    placed = (counted.withColumn("_upto", F.sum("_n").over(pair.orderBy("trip_duration")))
+              .withColumn("_all", F.sum("_n").over(pair)))
+    minutes = F.col("trip_duration")
+    times = placed.groupBy(*group).agg(
+        F.sum("_n").alias("trips"),
+        F.min(F.when(2 * F.col("_upto") >= F.col("_all"), minutes)).alias("typical_minutes"),
+        F.min(F.when(10 * F.col("_upto") >= 9 * F.col("_all"), minutes)).alias("slow_minutes"))
+    for role in ("pickup", "dropoff"):
+        times = _attach_zone(times, zones_dim, f"{role}_location_id", f"{role}_")
+    return times.select("pickup_location_id", "pickup_zone", "dropoff_location_id", "dropoff_zone",
+                        "pickup_hour", "trips", "typical_minutes", "slow_minutes")
+
+
 def payment_mix_by_month(fact: DataFrame, payments_dim: DataFrame) -> DataFrame:
     """Trips and revenue per pickup year, month, service and payment type, with the
     payment label (null for codes the lookup lacks).  Aggregated by code first; the

@@ -21,8 +21,8 @@ from tripyard.schemas import FACT_COLUMNS, TRIP_KEY
 # making the kept row independent of input order.
 FACT_TIE_BREAK = [
     "service_type", "total_amount", "fare_amount", "trip_distance", "passenger_count",
-    "tip_amount", "rate_code_id", "payment_type", "store_and_fwd_flag", "trip_type",
-    "extra", "mta_tax", "tolls_amount", "ehail_fee", "improvement_surcharge",
+    "tip_amount", "rate_code_id", "store_and_fwd_flag", "trip_type", "extra", "mta_tax",
+    "tolls_amount", "ehail_fee", "improvement_surcharge", "payment_type",
 ]
 
 

@@ -160,6 +160,24 @@ def mart_zones_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_mart(spark, "mart_zones_stats", Warehouse(spark, root).mart_zones_stats())
 
 
+def fact_and_marts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the fact and, read from it, both marts; return the fact's 24 columns.
+
+    The row kept of each trip is fixed (``models.FACT_TIE_BREAK``), so another build from
+    the same deliveries gives the same values in all three tables.
+    """
+    w = Warehouse(spark, root)
+    fact = write_fact_table(spark, w.fact_trips()).select(*FACT_COLUMNS)
+    publish_mart(spark, "mart_month_revenue", w.mart_month_revenue(fact))
+    publish_mart(spark, "mart_zones_stats", w.mart_zones_stats(fact))
+    return fact
+
+
+def zone_pair_travel_times_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return agg.zone_pair_travel_times(w.fact_trips(), w.dim_zones())
+
+
 def dropoff_zone_stats_job(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return agg.dropoff_zone_stats(w.fact_trips(), w.dim_zones())
@@ -263,10 +281,10 @@ FROM (
       ORDER BY service_type ASC NULLS LAST, total_amount ASC NULLS LAST,
                fare_amount ASC NULLS LAST, trip_distance ASC NULLS LAST,
                passenger_count ASC NULLS LAST, tip_amount ASC NULLS LAST,
-               rate_code_id ASC NULLS LAST, payment_type ASC NULLS LAST,
-               store_and_fwd_flag ASC NULLS LAST, trip_type ASC NULLS LAST,
-               extra ASC NULLS LAST, mta_tax ASC NULLS LAST, tolls_amount ASC NULLS LAST,
-               ehail_fee ASC NULLS LAST, improvement_surcharge ASC NULLS LAST) AS rn
+               rate_code_id ASC NULLS LAST, store_and_fwd_flag ASC NULLS LAST,
+               trip_type ASC NULLS LAST, extra ASC NULLS LAST, mta_tax ASC NULLS LAST,
+               tolls_amount ASC NULLS LAST, ehail_fee ASC NULLS LAST,
+               improvement_surcharge ASC NULLS LAST, payment_type ASC NULLS LAST) AS rn
   FROM ({TRIPS_UNION_SQL})
 ) WHERE rn = 1
 """
@@ -368,6 +386,19 @@ FROM ({FACT_TRIPS_SQL}) f LEFT JOIN ({DIM_PAYMENT_TYPE_SQL}) p
 GROUP BY 1, 2, 3, 4, 5
 """
 
+# The n-th smallest duration of a group is the smallest that n trips do not exceed.
+ZONE_PAIR_TRAVEL_TIMES_SQL = f"""
+SELECT t.pickup_location_id, p.zone AS pickup_zone, t.dropoff_location_id,
+       d.zone AS dropoff_zone, t.pickup_hour, t.trips, t.minutes[(t.trips + 1) // 2] AS typical_minutes,
+       t.minutes[(9 * t.trips + 9) // 10] AS slow_minutes
+FROM (SELECT pickup_location_id, dropoff_location_id,
+             CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+             list(trip_duration ORDER BY trip_duration) AS minutes
+      FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2, 3) t
+LEFT JOIN ({DIM_ZONES_SQL}) p ON t.pickup_location_id = p.location_id
+LEFT JOIN ({DIM_ZONES_SQL}) d ON t.dropoff_location_id = d.location_id
+"""
+
 LAST_LOAD_SQL = f"""
 SELECT service_type, max(pickup_datetime) AS last_trip_date, count(*) AS total_trips
 FROM ({FACT_TRIPS_SQL}) GROUP BY 1
