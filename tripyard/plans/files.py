@@ -60,6 +60,11 @@ def read_inferred_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     return csv.long_form(*read_lines_and_firsts(spark, service_glob(folder, "*")))
 
 
+def infer_trip_file_types_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The type of every column of every file, which shows files that drift."""
+    return csv.inferred_types(*read_lines_and_firsts(spark, service_glob(folder, "*")))
+
+
 def external_trip_tables_job(spark: SparkSession, folder: str,
                              name: str = "yellow_trips_external") -> DataFrame:
     return csv.declare_external_table(spark, name, service_glob(folder, "yellow"),

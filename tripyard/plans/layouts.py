@@ -17,6 +17,7 @@ from tripyard.operators.layout import (
 )
 from tripyard.operators.quality import run_checks
 from tripyard.plans.checks import warehouse_tables
+from tripyard.plans.files import read_positional_csv, read_typed_csv
 from tripyard.plans.warehouse import Warehouse, publish_mart, write_fact_table
 from tripyard.schemas import FACT_COLUMNS
 from tripyard.session import fresh_dir, use_utc
@@ -137,17 +138,34 @@ def materialize_marts_job(spark: SparkSession, root: str) -> DataFrame:
     return published_report(spark, materialize(spark, w))
 
 
-def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, w: Warehouse) -> tuple[dict[str, DataFrame], DataFrame]:
     """The whole build: staging, union, fact, four dimensions and two marts in their
-    layouts, then all declared checks over the published tables.  Returns the check
-    report (table, check, column, severity, failures, status)."""
-    w = Warehouse(spark, root)
+    layouts, then all declared checks over the published tables.  Returns the published
+    tables and the check report (table, check, column, severity, failures, status)."""
     published = materialize(spark, w)
     tables = warehouse_tables(w, published["fact_trips"][1])
     for name in ("dim_vendor", "dim_zones", "dim_payment_type", "dim_rate_code",
                  "mart_month_revenue"):
         tables[name] = published[name][1]
-    return run_checks(tables)
+    return {name: df for name, (_, df) in published.items()}, run_checks(tables)
+
+
+def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse and return the report of its checks."""
+    return build_warehouse(spark, Warehouse(spark, root))[1]
+
+
+def warehouse_from_csv_job(spark: SparkSession, csv_folder: str, lookup_folder: str) -> DataFrame:
+    """From monthly CSV files to the published warehouse; returns the monthly revenue mart.
+
+    Malformed lines go to a quarantine table with their file and line number.  The report of
+    the checks is published as table ``check_report``.  Lookups come from ``lookup_folder``.
+    """
+    trips = {"yellow": read_typed_csv(spark, csv_folder, fresh_dir(spark, "quarantine_yellow")),
+             "green": read_positional_csv(spark, csv_folder, fresh_dir(spark, "quarantine_green"))}
+    tables, report = build_warehouse(spark, Warehouse(spark, lookup_folder, trips=trips))
+    publish_table(spark, report, "check_report", fresh_dir(spark, "check_report"))
+    return tables["mart_month_revenue"]
 
 
 # DuckDB SQL stating what the layout-independent range queries return.

@@ -21,21 +21,27 @@ from tripyard.sources.tables import TripTables
 
 
 class Warehouse:
-    """The warehouse models over one folder of raw tables, built lazily."""
+    """The warehouse models over one folder of raw tables, built lazily.
+
+    ``trips`` (raw rows by service) takes the place of the folder's trip tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str, start_year: int = 2019,
-                 end_year: int = 2020):
+                 end_year: int = 2020, trips: dict[str, DataFrame] | None = None):
         use_utc(spark)
         self.spark = spark
         self.tables = TripTables(spark, root)
+        self.trips = trips
         self.start_year = start_year
         self.end_year = end_year
 
     def stage_yellow(self) -> DataFrame:
-        return stage_yellow(self.tables.yellow, self.start_year, self.end_year)
+        return stage_yellow(self.trips["yellow"] if self.trips else self.tables.yellow,
+                            self.start_year, self.end_year)
 
     def stage_green(self) -> DataFrame:
-        return stage_green(self.tables.green, self.start_year, self.end_year)
+        return stage_green(self.trips["green"] if self.trips else self.tables.green,
+                           self.start_year, self.end_year)
 
     def trips_union(self) -> DataFrame:
         return union_services({"green": self.stage_green(), "yellow": self.stage_yellow()})

@@ -34,6 +34,7 @@ CSV_TEXT_COLUMNS = {"store_and_fwd_flag"}
 # What the columns of the landing tables hold.
 COLUMN_DESCRIPTIONS = {
     "unique_row_id": "Fingerprint of vendor, times and zones; rows with a known one are not loaded",
+    "file_name": "Delivered file that the row comes from",
     "VendorID": "Company whose meter recorded the trip",
     "tpep_pickup_datetime": "Local time at which the meter was switched on",
     "lpep_pickup_datetime": "Local time at which the meter was switched on",

@@ -161,6 +161,34 @@ def long_form(lines: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     )
 
 
+def inferred_types(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The type that fits all values of each file's columns: ``file_name, position,
+    column_name, inferred_type, filled_values``.
+
+    The first of bigint, double (an exponent is allowed), timestamp and string that fits;
+    null for a column without values.  Every data line counts, malformed ones too.
+    """
+    names = headers(firsts).select(
+        "file_name", F.posexplode("names").alias("_at", "column_name"))
+    # Values beyond the header meet no column in the join below.
+    value = F.col("_value")
+    values = data_lines(lines).select("file_name", F.posexplode("values").alias("_at", "_value")).where(value != "")
+    fits = {
+        "bigint": value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(),
+        "double": value.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
+        "timestamp": value.rlike(TIMESTAMP_PATTERN) & value.try_cast("timestamp_ntz").isNotNull(),
+    }
+    found = values.groupBy("file_name", "_at").agg(
+        F.count(F.lit(1)).alias("_filled"), *[F.bool_and(fit).alias(f"_{kind}") for kind, fit in fits.items()])
+    kind = F.when(F.col("_filled").isNull(), F.lit(None).cast("string"))
+    for name in fits:
+        kind = kind.when(F.col(f"_{name}"), name)
+    return names.join(found, ["file_name", "_at"], "left").select(
+        "file_name", (F.col("_at") + 1).alias("position"), "column_name",
+        kind.otherwise("string").alias("inferred_type"),
+        F.coalesce("_filled", F.lit(0)).cast("bigint").alias("filled_values"))
+
+
 def _declared_sql(columns: list[str]) -> str:
     return ", ".join(f"'{c.lower()}'" for c in columns)
 

@@ -18,7 +18,7 @@ from tripyard.functions.keys import row_fingerprint
 from tripyard.operators.profiles import RAW_NULL_COLUMNS, raw_invalid_rules, raw_key
 from tripyard.operators.staging import stage_trips
 from tripyard.operators.union import union_services
-from tripyard.streaming.sinks import SnapshotSink
+from tripyard.streaming.sinks import FirstArrivalSink, SnapshotSink
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -68,6 +68,24 @@ def start_landing_stream(spark: SparkSession, folder: str, schema: StructType,
     return _trigger(writer, available_now).start()
 
 
+def start_batched_landing_stream(spark: SparkSession, folder: str, schema: StructType, target: str,
+                                 checkpoint: str, files_per_batch: int | None = None,
+                                 service: str = "yellow", available_now: bool = True) -> StreamingQuery:
+    """Append the first arrival of each row fingerprint, however many files a batch holds.
+
+    Files must arrive in the order of their names (``source_file``); within a batch the
+    smallest name comes first.
+    """
+    stream = file_stream(spark, folder, schema, files_per_batch or 1_000_000)
+    key = raw_key(service)
+    keyed = stream.select(row_fingerprint(stream, key).alias("unique_row_id"),
+                          F.col("source_file").alias("filename"),
+                          *[c for c in stream.columns if c != "source_file"])
+    sink = FirstArrivalSink(target, "unique_row_id", "filename", key[1:3])
+    writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return _trigger(writer, available_now).start()
+
+
 def month_counts(frames: dict[str, DataFrame]) -> DataFrame:
     """Staged rows per pickup year, month and service (no deduplication, no lateness
     cut-off: a late row counts in its pickup month whenever it arrives)."""
