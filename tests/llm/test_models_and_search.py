@@ -16,10 +16,16 @@ def texts(rng, good, n):
         yield " ".join(words) + "." if good else "!! ".join(w.upper() for w in words)
 
 
+def fit_quality(spark, rows):
+    """A model from (text, good)."""
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, good boolean")
+    return quality_score.fit(docs.select("doc_id", "text"), docs.select("doc_id", "good"))
+
+
 def test_scores_separate_unseen_texts(spark):
     rng = random.Random(1)
     rows = [(t, good) for good in (True, False) for t in texts(rng, good, 200)] + [(None, True), ("x", None)]
-    model = quality_score.fit(spark.createDataFrame(rows, "text string, good boolean"))
+    model = fit_quality(spark, rows)
     unseen = [(t, good) for good in (True, False) for t in texts(rng, good, 100)]
     scored = spark.createDataFrame(unseen, "text string, good boolean").withColumn(
         "score", quality_score.quality_score(model, F.col("text"))).collect()
@@ -31,7 +37,7 @@ def test_scores_separate_unseen_texts(spark):
 
 def test_scores_without_one_of_the_labels(spark):
     for rows in ([], [("good text", True)] * 3):
-        model = quality_score.fit(spark.createDataFrame(rows, "text string, good boolean"))
+        model = fit_quality(spark, rows)
         scores = model.scores(["", "anything"])
         assert scores[0] == scores[1] == (len(rows) + 1) / (len(rows) + 2)
 

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import read_table
+from tripyard.llm.tables import read_table, stored
 
 THRESHOLD = 0.3
 #: Texts are compressed in blocks of this many bytes, so that the dictionary weighs the
@@ -86,19 +86,36 @@ def _calibrate(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float
     return float(max(w[0], 0.0) / scale), float(w[1])
 
 
-def fit(labelled: DataFrame, sample: Sample = Sample()) -> CompressionModel:
-    """A model from ``labelled`` (text, good).
+def draw_texts(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> tuple[dict, dict]:
+    """Texts drawn of each label, and the number of usable documents with it.
+
+    Labels meet the ids and hashes of the texts; only the texts drawn are moved.
+    """
+    def top(good: bool) -> DataFrame:
+        return keyed.where(F.col("good") == good).orderBy("_hash", "doc_id").limit(sample.texts)
+
+    hashed = docs.where(F.char_length("text").between(1, sample.max_chars)).select(
+        "doc_id", F.xxhash64("text").alias("_hash"))
+    keyed = stored(hashed.join(labels.where(F.col("good").isNotNull()), "doc_id"), "labelled_ids")
+    shares = {r.good: r["count"] for r in keyed.groupBy("good").count().collect()}
+    # At most twice ``sample.texts`` ids.
+    ids = stored(top(True).union(top(False)).distinct(), "drawn_ids")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash")).join(
+        F.broadcast(ids), ["doc_id", "_hash"]).groupBy("_hash", "doc_id", "good").agg(F.max("text").alias("text"))
+    drawn = {True: [], False: []}
+    for r in sorted(texts.collect(), key=lambda r: (r["_hash"], r.doc_id)):
+        drawn[r.good].append(r.text)
+    return drawn, shares
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> CompressionModel:
+    """A model from the texts of ``docs`` (doc_id, text) and their ``labels`` (doc_id, good).
 
     Of each label the driver takes at most ``sample.texts`` texts of at most
-    ``sample.max_chars`` characters, chosen by a hash of the text.  Null labels and empty
-    texts are left out.  If a label has no text, every score is the share of good ones.
+    ``sample.max_chars`` characters, chosen by a hash of the text.  Null labels and ids and
+    empty texts are left out.  If a label has no text, every score is the share of good ones.
     """
-    usable = labelled.where(F.col("good").isNotNull() & F.char_length("text").between(1, sample.max_chars))
-    shares = {r.good: r["count"] for r in usable.groupBy("good").count().collect()}
-    drawn = {
-        good: [r.text for r in usable.where(F.col("good") == good).select("text")
-               .orderBy(F.xxhash64("text"), "text").limit(sample.texts).collect()]
-        for good in (True, False)}
+    drawn, shares = draw_texts(docs, labels, sample)
     if not drawn[True] or not drawn[False]:
         rate = (shares.get(True, 0) + 1) / (sum(shares.values()) + 2)
         return CompressionModel(b"", b"", 0.0, float(np.log(rate / (1 - rate))))
@@ -129,7 +146,7 @@ def score_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select(
         "doc_id", "text", held_out.alias("held_out"))
     labels = read_table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    model = fit(docs.where(~F.col("held_out")).join(labels, "doc_id").select("text", "good"))
+    model = fit(docs.where(~F.col("held_out")), labels)
     scored = docs.withColumn("score", quality_score(model, F.col("text")))
     return scored.select(
         "doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
