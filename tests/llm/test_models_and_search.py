@@ -56,6 +56,16 @@ def test_licence_notices(docs_of):
     assert license_scan.scan_licenses(docs_of()).count() == 0
 
 
+def test_licence_notices_anywhere_in_a_line():
+    scan, templates = license_scan.LicenseScanner().scan, license_scan.TEMPLATES
+    header = templates["MPL-2.0"][0].replace("Public License", "Public\nLicense")
+    notices = [("MIT", templates["MIT"][0]), ("MPL-2.0", header), ("MIT", templates["MIT"][0]),
+               ("GPL-3.0", templates["GPL-3.0"][0]), ("Apache-2.0", templates["Apache-2.0"][1])]
+    text = "The licence of a driver is a card. " + " ".join(
+        f"One more sentence stands here, and a second one. {notice}" for _, notice in notices)
+    assert [(f[0], text[f[1]:f[2]]) for f in scan(text)] == notices
+
+
 def nearest(rows, queries, k):
     usable = {(i, tuple(v)) for i, v in rows
               if i is not None and v and None not in v and np.isfinite(v).all() and any(v)}

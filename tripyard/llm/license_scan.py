@@ -1,14 +1,16 @@
 """Finding licence notices by conditional compression.
 
 A passage that repeats a licence text compresses to almost nothing when that text is the
-compressor's dictionary.  Each candidate passage is compressed with every template; the
-template that saves most wins, and its exact wording differences confirm or refute it.
+compressor's dictionary.  Around every cue word, each template is laid over the text at the
+places where its own cue words would meet it.  The passages that keep most of a template's
+words are compressed with it; the template that saves most wins.
 """
 
 from __future__ import annotations
 
-import difflib
 import re
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -57,8 +59,8 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
 }
-#: A notice starts on a line with one of these words.
-CUE = r"(?i)licen[cs]e|permission is hereby|redistribut|creative commons"
+#: Every notice has one of these words, anywhere in it.
+CUE = r"(?i)licen[cs]e|permission\s+is\s+hereby|redistribut|creative\s+commons"
 MIN_SAVED = 0.4
 MIN_WORDING = 0.8
 _WORD = re.compile(r"[^\s]+")
@@ -70,62 +72,102 @@ def _plain(word: str) -> str:
     return word.strip("\"'“”.,;:()").lower()
 
 
+def _with_slack(words: int) -> int:
+    """As many words as a notice has, and a fifth more for additions."""
+    return int(words * 1.2) + 2
+
+
+def _aligned(found: list[str], wanted: list[str]) -> list[tuple[int, int]]:
+    """Places (in ``found``, in ``wanted``) of equal words in the same order, for the passage of
+    ``found`` that has most of them and few others in between."""
+    best = none = (0, None)
+    row = [none] * (len(wanted) + 1)
+    for i, word in enumerate(found):
+        above, row = row, [none]
+        for k, other in enumerate(wanted):
+            score, pairs = above[k + 1]
+            here = (score - 1, pairs) if score > 1 else none
+            if row[k][0] > here[0]:
+                here = row[k]
+            if word == other and above[k][0] + 2 > here[0]:
+                here = above[k][0] + 2, ((i, k), above[k][1])
+            row.append(here)
+        if row[-1][0] > best[0]:
+            best = row[-1]
+    places, pairs = [], best[1]
+    while pairs:
+        place, pairs = pairs
+        places.append(place)
+    return places[::-1]
+
+
 class LicenseScanner:
     """Finds the notices of ``templates`` in one text after the other."""
 
     def __init__(self, templates: dict[str, list[str]] = TEMPLATES):
         self.plain = zstandard.ZstdCompressor(level=3)
+        self.cue = re.compile(CUE)
         self.notices = []
         for name, texts in templates.items():
             for text in texts:
                 raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.notices.append(
-                    (name, _WORD.findall(text), zstandard.ZstdCompressor(level=3, dict_data=raw)))
-
-    def at(self, text: str, start: int) -> tuple | None:
-        """The best notice that begins on the line at ``start``."""
-        ranked = []
-        for name, words, compressor in self.notices:
-            # As many words as the notice has, and a fifth more for additions.
-            found = []
-            for m in _WORD.finditer(text, start):
-                found.append(m)
-                if len(found) >= len(words) * 1.2 + 2:
-                    break
-            block = text[start:found[-1].end()].encode("utf-8", "replace")
-            saved = len(self.plain.compress(block)) - len(compressor.compress(block))
-            ranked.append((saved / len(block), saved, name, words, found))
-        for _, saved, name, words, found in sorted(ranked, key=lambda r: (-r[1], r[2])):
-            match = difflib.SequenceMatcher(
-                None, [_plain(m[0]) for m in found], [_plain(w) for w in words], autojunk=False)
-            same = [b for b in match.get_matching_blocks() if b.size]
-            wording = sum(b.size for b in same) / len(words)
-            if wording < MIN_WORDING:
-                continue
-            first, last = same[0].a, same[-1].a + same[-1].size
-            span = found[first].start(), found[last - 1].end()
-            size = len(text[slice(*span)].encode("utf-8", "replace"))
-            if saved < MIN_SAVED * size:
+                starts = [m.start() for m in _WORD.finditer(text)]
+                cues = {bisect_right(starts, m.start()) - 1 for m in self.cue.finditer(text)}
+                words = _WORD.findall(text)
+                self.notices.append((name, words, [_plain(w) for w in words], sorted(cues),
+                                     zstandard.ZstdCompressor(level=3, dict_data=raw)))
+        self.reach = max((_with_slack(len(words)) for _, words, *_ in self.notices), default=0)
+
+    def at(self, text: str, starts: array, cue: int, floor: int) -> tuple | None:
+        """The best notice around the word number ``cue``, from the word ``floor`` on.
+
+        ``starts`` has the place of every word of the text.
+        """
+        low = max(floor, cue - 2 * self.reach)
+        found = [_WORD.match(text, at) for at in starts[low:cue + 2 * self.reach]]
+        plain = [_plain(m[0]) for m in found]
+        there, best = set(plain), None
+        for name, words, wanted, cues, compressor in self.notices:
+            if sum(w in there for w in wanted) < MIN_WORDING * len(words):
                 continue
-            kept_a = {b.a + i for b in same for i in range(b.size)}
-            kept_b = {b.b + i for b in same for i in range(b.size)}
-            missing = [w for i, w in enumerate(words) if i not in kept_b]
-            added = [found[i][0] for i in range(first, last) if i not in kept_a]
-            exact = [m[0] for m in found[first:last]] == words
-            return name, *span, saved / size, wording, exact, missing, added
-        return None
+            slack = _with_slack(len(words)) - len(words)
+            for first in {cue - low - c for c in cues}:
+                # Once around the cue, and again around the words that agree.
+                for _ in range(2):
+                    left = max(0, first - slack)
+                    same = _aligned(plain[left:max(0, first + len(words) + slack)], wanted)
+                    if not same:
+                        break
+                    first = left + same[0][0] - same[0][1]
+                wording = len(same) / len(words)
+                if wording < MIN_WORDING:
+                    continue
+                a, b = left + same[0][0], left + same[-1][0] + 1
+                # A notice further on has its own cue; this one may be a changed word at the edge.
+                if not a - same[0][1] <= cue - low < b + len(words) - 1 - same[-1][1]:
+                    continue
+                span = found[a].start(), found[b - 1].end()
+                block = text[slice(*span)].encode("utf-8", "replace")
+                saved = len(self.plain.compress(block)) - len(compressor.compress(block))
+                if saved < MIN_SAVED * len(block) or best and saved <= best[0]:
+                    continue
+                kept_a, kept_b = {left + i for i, _ in same}, {k for _, k in same}
+                missing = [w for k, w in enumerate(words) if k not in kept_b]
+                added = [found[i][0] for i in range(a, b) if i not in kept_a]
+                exact = [m[0] for m in found[a:b]] == words
+                best = saved, (name, *span, saved / len(block), wording, exact, missing, added)
+        return best and best[1]
 
     def scan(self, text: str) -> Iterator[tuple]:
         """All notices of a text in order; they do not overlap."""
-        cue, end = re.compile(CUE), 0
-        while m := cue.search(text, end):
-            start = max(end, text.rfind("\n", 0, m.start()) + 1)
-            found = self.at(text, start)
+        starts, end, floor = array("q", (m.start() for m in _WORD.finditer(text))), 0, 0
+        while m := self.cue.search(text, end):
+            found = self.at(text, starts, bisect_right(starts, m.start()) - 1, floor)
+            end = m.end()
             if found:
                 yield found
-            stop = text.find("\n", m.end())
-            end = max(found[2] if found else 0, len(text) if stop < 0 and not found else 0,
-                      stop if not found else 0, m.end())
+                end = max(end, found[2])
+                floor = bisect_right(starts, found[2] - 1)
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
