@@ -66,6 +66,18 @@ def test_licence_notices_anywhere_in_a_line():
     assert [(f[0], text[f[1]:f[2]]) for f in scan(text)] == notices
 
 
+def test_licence_notices_of_other_licences():
+    scan = license_scan.LicenseScanner().scan
+    by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gpl = "This work is licensed under the GNU {}General Public License, version {}."
+    others = ["Released under the BSD License.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC-ND 4.0.",
+              "Licensed under CC BY 3.0.", "Licensed under the Apache License, Version 1.1.", gpl.format("", 2),
+              gpl.format("Lesser ", 3), gpl.format("Affero ", 3), by.format("-ShareAlike"), by.format("-NoDerivatives")]
+    assert [text for text in others if list(scan(text))] == []
+    same = [by.format(" NonCommercial"), by.format(""), gpl.format("", "3.0"), "It is licensed under CC BY 4.0 now."]
+    assert [f[0] for text in same for f in scan(text)] == ["CC-BY-NC-4.0", "CC-BY-4.0", "GPL-3.0", "CC-BY-4.0"]
+
+
 def nearest(rows, queries, k):
     usable = {(i, tuple(v)) for i, v in rows
               if i is not None and v and None not in v and np.isfinite(v).all() and any(v)}

@@ -3,7 +3,8 @@
 A passage that repeats a licence text compresses to almost nothing when that text is the
 compressor's dictionary.  Around every cue word, each template is laid over the text at the
 places where its own cue words would meet it.  The passages that keep most of a template's
-words are compressed with it; the template that saves most wins.
+words are compressed with it; the template that saves most wins, if the passage names the same
+licence and version.
 """
 
 from __future__ import annotations
@@ -61,6 +62,14 @@ TEMPLATES = {
 }
 #: Every notice has one of these words, anywhere in it.
 CUE = r"(?i)licen[cs]e|permission\s+is\s+hereby|redistribut|creative\s+commons"
+#: What tells licences apart: names, versions and conditions.  A notice has those of its template
+#: and no others, however small the difference in wording.
+MARKS = re.compile(
+    r"(?i)(?<![^\W_])(?:"
+    r"mit|isc|apache|bsd|gnu|a?gpl|lgpl|lesser|library(?= general)|affero|free documentation|mozilla|eclipse|zope"
+    r"|python|artistic|academic|boost|zlib|microsoft|european|common development|open database|creative commons"
+    r"|cc0?|by(?=[\s-]+(?:nc|sa|nd|\d))|nc|sa|nd|attribution|non-?\s?commercial|share-?\s?alike|no-?\s?deriv\w*"
+    r"|[vr]?\d+(?:\.\d+)*)(?![^\W_])")
 MIN_SAVED = 0.4
 MIN_WORDING = 0.8
 _WORD = re.compile(r"[^\s]+")
@@ -69,7 +78,14 @@ FINDINGS = ("license string, start long, end long, saved double, wording double,
 
 
 def _plain(word: str) -> str:
-    return word.strip("\"'“”.,;:()").lower()
+    """A word without case and marks around it; version 3.0 is version 3."""
+    return re.sub(r"(?<=\d)\.0\Z", "", word.strip("\"'“”.,;:()").lower())
+
+
+def _marks(text: str) -> set[str]:
+    """The marks of a text; version 2 and v2.0 are one."""
+    found = (re.sub(r"[\s-]", "", m[0].lower()) for m in MARKS.finditer(" ".join(text.split())))
+    return {re.sub(r"^[vr](?=\d)|(?<=\d)(\.0)+$", "", mark) for mark in found}
 
 
 def _with_slack(words: int) -> int:
@@ -114,7 +130,7 @@ class LicenseScanner:
                 starts = [m.start() for m in _WORD.finditer(text)]
                 cues = {bisect_right(starts, m.start()) - 1 for m in self.cue.finditer(text)}
                 words = _WORD.findall(text)
-                self.notices.append((name, words, [_plain(w) for w in words], sorted(cues),
+                self.notices.append((name, words, [_plain(w) for w in words], cues, _marks(text),
                                      zstandard.ZstdCompressor(level=3, dict_data=raw)))
         self.reach = max((_with_slack(len(words)) for _, words, *_ in self.notices), default=0)
 
@@ -127,7 +143,7 @@ class LicenseScanner:
         found = [_WORD.match(text, at) for at in starts[low:cue + 2 * self.reach]]
         plain = [_plain(m[0]) for m in found]
         there, best = set(plain), None
-        for name, words, wanted, cues, compressor in self.notices:
+        for name, words, wanted, cues, marks, compressor in self.notices:
             if sum(w in there for w in wanted) < MIN_WORDING * len(words):
                 continue
             slack = _with_slack(len(words)) - len(words)
@@ -147,6 +163,8 @@ class LicenseScanner:
                 if not a - same[0][1] <= cue - low < b + len(words) - 1 - same[-1][1]:
                     continue
                 span = found[a].start(), found[b - 1].end()
+                if _marks(text[slice(*span)]) != marks:
+                    continue
                 block = text[slice(*span)].encode("utf-8", "replace")
                 saved = len(self.plain.compress(block)) - len(compressor.compress(block))
                 if saved < MIN_SAVED * len(block) or best and saved <= best[0]:
