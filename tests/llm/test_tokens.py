@@ -25,7 +25,6 @@ def tokenizer():
 @pytest.fixture(scope="module")
 def plain(tokenizer):
     library = Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
@@ -40,6 +39,11 @@ def test_encoder_equals_the_library(tokenizer, plain):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text), repr(text)
 
 
+def test_quoted_end_mark_is_one_token(tokenizer):
+    ids = np.frombuffer(TextEncoder(tokenizer).encode("a <|endoftext|> b"), "<u4").tolist()
+    assert ids == [64, 220, 50256, 275]
+
+
 @pytest.mark.parametrize("low, high, n", [(1, 40, 500), (20, 60, 300), (51, 100, 50), (30, 36, 200), (100, 100, 7)])
 def test_plans_use_every_piece_once(low, high, n):
     rng = random.Random(n)

@@ -52,17 +52,18 @@ class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     Byte-level tokenizers treat each word apart, so the ids of a word are kept for its next
-    occurrence.  Other tokenizers get every text whole.
+    occurrence.  Texts that quote an added token, such as an end mark, and all texts of other
+    tokenizers are encoded whole.
     """
 
     def __init__(self, content: str, kept_words: int = 300_000):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         self.kept_words = kept_words
         self.words = _Kept(self._word)
         self.marks = _Kept(self._whole)
         self.model = self.tokenizer.model
         parts = json.loads(content)
+        self.added = [t["content"] for t in parts.get("added_tokens") or []]
         splitter = parts.get("pre_tokenizer") or {}
         self.by_word = (
             splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -79,7 +80,7 @@ class TextEncoder:
             return b""
         if not text.isascii():
             text = text.encode("utf-8", "replace").decode()
-        if not self.by_word:
+        if not self.by_word or any(map(text.__contains__, self.added)):
             return self._whole(text)
         if text[0].isspace() or text[-1].isspace() or any(map(text.__contains__, _OTHER_SPACE)):
             first, *rest = _SPACE.split(text)
