@@ -109,6 +109,17 @@ def test_factor_one_is_exact(spark):
     assert got == nearest(rows, queries, 10)
 
 
+def test_repeated_rows_take_one_place(spark):
+    # Neighbours 1 to 30 stand ever farther away; 1 is repeated, and 2 also has a far vector.
+    rows = [(0, [1.0, 0.0])] + [(i, [1.0, float(i)]) for i in range(1, 31)]
+    rows += [(1, [1.0, 1.0])] * 40 + [(2, [1.0, 5.5])] * 3
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for shard_rows in (4096, 20):
+        found = vector_search.nearest_neighbours(
+            vectors, vectors.where("vec_id = 0"), 10, shard_rows=shard_rows).orderBy("rank").collect()
+        assert [(r.rank, r.vec_id, r.score) for r in found] == [(i, i, float(i)) for i in range(1, 11)]
+
+
 def test_relaxed_search_finds_most(spark):
     rows, queries = vector_rows(), set(range(0, 600, 10))
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

@@ -52,7 +52,7 @@ class VantageTree:
         points, where = np.unique(vectors[order], axis=0, return_inverse=True)
         by_point = np.argsort(where.reshape(-1), kind="stable")
         starts = np.searchsorted(where.reshape(-1)[by_point], np.arange(len(points) + 1))
-        tree = cls(points, [ids[order][by_point[a:b][:keep]] for a, b in zip(starts, starts[1:])], None)
+        tree = cls(points, [np.unique(ids[order][by_point[a:b]])[:keep] for a, b in zip(starts, starts[1:])], None)
         tree.root = tree._node(np.arange(len(points)))
         return tree
 
@@ -77,7 +77,11 @@ class VantageTree:
                 near = [(d, i) for d, p in zip(away, leaf) if d <= reach[q]
                         for i in self.ids[p].tolist() if i != query_ids[q]]
                 if near:
-                    found[q] = sorted(found[q] + near)[:k]
+                    # An id with several vectors counts once, with the nearest.
+                    nearest: dict = {}
+                    for d, i in sorted(found[q] + near):
+                        nearest.setdefault(i, d)
+                    found[q] = [(d, i) for i, d in nearest.items()][:k]
                     if len(found[q]) == k:
                         reach[q] = found[q][-1][0]
 
@@ -136,7 +140,8 @@ def build_index(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> Dat
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, factor: float = FACTOR,
                        shard_rows: int = SHARD_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """query_id, rank (from 1), vec_id and score (distance) of the ``k`` nearest ``vectors`` of
-    each of the ``queries`` (both vec_id, embedding); ties go to the smaller vec_id.
+    each of the ``queries`` (both vec_id, embedding); ties go to the smaller vec_id.  A vec_id in
+    several rows is one neighbour, as far away as the nearest of them.
 
     A query's own id is no neighbour.  Vectors that are null, empty or zero or hold null or
     non-finite components take no part.  Queries meet each shard in blocks, so that neither
@@ -170,7 +175,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, fact
     best = W.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         met.join(index, "shard").select("tree", "queries")
-        .mapInPandas(search, "query_id long, vec_id long, score double").distinct()
+        .mapInPandas(search, "query_id long, vec_id long, score double")
+        .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score"))
 
