@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.schemas import GREEN_CSV_COLUMNS, YELLOW_CSV_COLUMNS
+from tripyard.schemas import GREEN_CSV_COLUMNS, YELLOW_CSV_COLUMNS, service_columns
 from tripyard.session import fresh_dir, hadoop_fs, list_dirs, path_exists, rename, use_utc
 from tripyard.sources import csv_lines as csv
 from tripyard.sources.text_lines import read_lines_and_firsts, read_text_lines
@@ -22,14 +22,14 @@ def service_glob(folder: str, service: str) -> str:
     return f"{folder.rstrip('/')}/{service}_tripdata_*.{{csv,csv.gz}}"
 
 
-def read_typed_csv(spark: SparkSession, folder: str,
-                   quarantine_path: str | None = None) -> DataFrame:
-    """Yellow files bound by header name under the typed schema.  Malformed lines are
+def read_typed_csv(spark: SparkSession, folder: str, quarantine_path: str | None = None,
+                   service: str = "yellow") -> DataFrame:
+    """Files of a service bound by header name under its typed schema.  Malformed lines are
     written to ``quarantine_path`` (file name, line number, line) when given."""
     use_utc(spark)
-    lines, firsts = read_lines_and_firsts(spark, service_glob(folder, "yellow"))
+    lines, firsts = read_lines_and_firsts(spark, service_glob(folder, service))
     store = fresh_dir(spark, "parsed_lines") if quarantine_path else None
-    rows, bad = csv.bind_by_header(lines, YELLOW_CSV_COLUMNS, firsts, store)
+    rows, bad = csv.bind_by_header(lines, service_columns(service), firsts, store)
     if quarantine_path:
         bad.write.mode("append").parquet(quarantine_path)
     return rows
@@ -93,6 +93,23 @@ def with_file_month(df: DataFrame) -> DataFrame:
             .withColumn("month", F.regexp_extract("file_name", pattern, 2).cast("int")))
 
 
+def _keep_files(lines: DataFrame, path: str) -> None:
+    """Write the lines of each CSV file as one file of its name below ``path``, by year and month."""
+    spark = lines.sparkSession
+    name = F.regexp_replace("file_name", r"\.gz$", "").alias("name")
+    parts = f"{path}-parts"
+    (lines.select("line", "year", "month", name, "line_number").repartition("name")
+     .sortWithinPartitions("year", "month", "name", "line_number").drop("line_number")
+     .write.partitionBy("year", "month", "name").text(parts))
+    fs, root = hadoop_fs(spark, parts)
+    base, found = fs.makeQualified(root).toString(), fs.listFiles(root, True)
+    while found.hasNext():
+        part = found.next().getPath()
+        if part.getName().startswith("part-"):
+            year, month, file = part.getParent().toString()[len(base) + 1:].split("/")
+            rename(spark, part.toString(), f"{path}/{year}/{month}/{file.partition('=')[2]}")
+
+
 def ingest_months(spark: SparkSession, folder: str, lake: str, service: str,
                   years: list[int], months: list[int] | None = None,
                   keep_csv: bool = False) -> DataFrame:
@@ -104,11 +121,12 @@ def ingest_months(spark: SparkSession, folder: str, lake: str, service: str,
     All chunks are parsed in one distributed pass; a per-month aggregate decides the
     status; one write then stores every ok month, staged and renamed into
     ``{lake}/{service}/year=Y/month=M`` so that a month appears whole or not at all.
-    With ``keep_csv`` the source lines of ok months are kept under ``{lake}/csv``.
+    With ``keep_csv`` the files of ok months are kept under ``{lake}/csv``, each under its own
+    name and decompressed.
     """
     use_utc(spark)
     months = months or list(range(1, 13))
-    columns = YELLOW_CSV_COLUMNS if service == "yellow" else GREEN_CSV_COLUMNS
+    columns = service_columns(service)
     lines, firsts = read_lines_and_firsts(spark, service_glob(folder, service))
     lines = with_file_month(lines)
     wanted = lines.where(F.col("year").isin(years) & F.col("month").isin(months))
@@ -135,9 +153,7 @@ def ingest_months(spark: SparkSession, folder: str, lake: str, service: str,
         (rows.where(ok_cond).hint("rebalance", "year", "month")
          .write.partitionBy("year", "month").parquet(f"{stage}/{service}"))
         if keep_csv:
-            (wanted.where(ok_cond).repartition("file_name")
-             .sortWithinPartitions("file_name", "line_number").select("line", "year", "month")
-             .write.partitionBy("year", "month").text(f"{stage}/csv"))
+            _keep_files(wanted.where(ok_cond), f"{stage}/csv")
         for sub in [service] + (["csv"] if keep_csv else []):
             for ydir in list_dirs(spark, f"{stage}/{sub}"):
                 for mdir in list_dirs(spark, f"{stage}/{sub}/{ydir}"):
@@ -180,7 +196,7 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, service: str) -> int
     raises ``MalformedFileError`` naming the first bad line otherwise.
     """
     use_utc(spark)
-    columns = YELLOW_CSV_COLUMNS if service == "yellow" else GREEN_CSV_COLUMNS
+    columns = service_columns(service)
     lines, firsts = read_lines_and_firsts(spark, src)
     rows, bad = csv.bind_by_header(lines, columns, firsts, fresh_dir(spark, "parsed_lines"))
     first_bad = bad.orderBy("file_name", "line_number").limit(1).collect()

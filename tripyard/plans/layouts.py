@@ -17,7 +17,7 @@ from tripyard.operators.layout import (
 )
 from tripyard.operators.quality import run_checks
 from tripyard.plans.checks import warehouse_tables
-from tripyard.plans.files import read_positional_csv, read_typed_csv
+from tripyard.plans.files import read_typed_csv
 from tripyard.plans.warehouse import Warehouse, publish_mart, write_fact_table
 from tripyard.schemas import FACT_COLUMNS
 from tripyard.session import fresh_dir, use_utc
@@ -162,7 +162,7 @@ def warehouse_from_csv_job(spark: SparkSession, csv_folder: str, lookup_folder:
     the checks is published as table ``check_report``.  Lookups come from ``lookup_folder``.
     """
     trips = {"yellow": read_typed_csv(spark, csv_folder, fresh_dir(spark, "quarantine_yellow")),
-             "green": read_positional_csv(spark, csv_folder, fresh_dir(spark, "quarantine_green"))}
+             "green": read_typed_csv(spark, csv_folder, fresh_dir(spark, "quarantine_green"), "green")}
     tables, report = build_warehouse(spark, Warehouse(spark, lookup_folder, trips=trips))
     publish_table(spark, report, "check_report", fresh_dir(spark, "check_report"))
     return tables["mart_month_revenue"]
