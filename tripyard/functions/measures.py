@@ -45,3 +45,9 @@ def exact_mean(col: Column | str, places: int = 2) -> Column:
     total = F.sum(c).cast("decimal(28,9)")
     count = F.count(c).cast("decimal(20,0)")
     return F.round(F.when(count > 0, total / count), places).cast("double")
+
+
+def mean_of(total: Column, count: Column, places: int = 2) -> Column:
+    """Mean from an exact total and the number of its values, rounded as :func:`exact_mean` does."""
+    mean = total.cast("decimal(28,9)") / count.cast("decimal(20,0)")
+    return F.round(F.when(count > 0, mean), places).cast("double")

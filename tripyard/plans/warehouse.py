@@ -29,7 +29,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, start_year: int = 2019,
                  end_year: int = 2020, trips: dict[str, DataFrame] | None = None):
         use_utc(spark)
-        self.spark = spark
+        self.spark, self.root = spark, root
         self.tables = TripTables(spark, root)
         self.trips = trips
         self.start_year = start_year
