@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.measures import exact_mean
@@ -33,6 +33,25 @@ def product_records(feeds: DataFrame) -> DataFrame:
     )
 
 
+def price_history(records: DataFrame) -> DataFrame:
+    """Periods in which the price of a product held: product_id, valid_from, valid_to, price, times_seen.
+
+    ``records`` have product_id, fetched_at, doc_id, item_index and price; nulls in product_id or
+    price play no part.  Of several at one time that with the highest doc_id and item_index
+    counts.  A period ends when the next begins; the last has no end.
+    """
+    seen = records.dropna(subset=["product_id", "price"]).groupBy("product_id", "fetched_at").agg(
+        F.max_by("price", F.struct("doc_id", "item_index")).alias("price"))
+    by_time = Window.partitionBy("product_id").orderBy("fetched_at")
+    starts = ~F.lag("price").over(by_time).eqNullSafe(F.col("price"))
+    periods = seen.withColumn("_start", starts).withColumn("_period", F.count_if("_start").over(by_time)).groupBy(
+        "product_id", "_period").agg(
+        F.min("fetched_at").alias("valid_from"), F.any_value("price").alias("price"), F.count(F.lit(1)).alias("times_seen"))
+    return periods.select(
+        "product_id", "valid_from", F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from")).alias("valid_to"),
+        "price", "times_seen")
+
+
 def avg_price_by_brand(projected: DataFrame) -> DataFrame:
     """Exact mean price per projected brand, rounded half away from zero, highest
     first; a brand with no numeric price has a null average."""
@@ -63,6 +82,13 @@ def read_product_records(feeds: DataFrame, quarantine_path: str) -> DataFrame:
     return product_records(feeds)
 
 
+def product_price_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """When each product had which price, over all fetches of the catalogue."""
+    feeds = TripTables(spark, root).product_feeds
+    records = read_product_records(feeds, fresh_dir(spark, "quarantine_feeds"))
+    return price_history(records.join(feeds.select("doc_id", "fetched_at"), "doc_id"))
+
+
 def read_product_records_job(spark: SparkSession, root: str) -> DataFrame:
     return read_product_records(
         TripTables(spark, root).product_feeds, fresh_dir(spark, "quarantine_pages"))
@@ -110,3 +136,17 @@ GROUP BY brand ORDER BY avg_price DESC NULLS LAST, brand
 
 
 PRODUCTS_JSON_REPORT_SQL = _report_sql()
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH r AS (SELECT r.product_id, f.fetched_at, r.price, row_number() OVER (
+             PARTITION BY r.product_id, f.fetched_at ORDER BY r.doc_id DESC, r.item_index DESC) AS place
+           FROM ({READ_PRODUCT_RECORDS_SQL}) r JOIN product_feeds f ON r.doc_id = f.doc_id
+           WHERE r.product_id IS NOT NULL AND r.price IS NOT NULL),
+c AS (SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY fetched_at) AS starts
+      FROM r WHERE place = 1),
+p AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY product_id ORDER BY fetched_at) AS period FROM c),
+g AS (SELECT product_id, min(fetched_at) AS valid_from, any_value(price) AS price, count(*) AS times_seen
+      FROM p GROUP BY product_id, period)
+SELECT product_id, valid_from, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to,
+       price, times_seen FROM g
+"""
