@@ -82,3 +82,24 @@ def test_a_failed_release_leaves_the_earlier_one(spark, small_root, monkeypatch)
         store.show(first + 1)
     monkeypatch.undo()
     assert store.publish(w) == first + 2 and store.numbers() == [first, first + 2]
+
+
+def test_expected_fares_of_unseen_trips(spark, odd_root):
+    """Far better than the usual fare of the service, and blind to what was charged."""
+    found = monitoring.expected_fares_job(spark, odd_root).toPandas()
+    fact = Warehouse(spark, odd_root).fact_trips().selectExpr("year(pickup_datetime) AS y", "service_type", "double(fare_amount) AS fare").toPandas()
+    usual = fact[fact.y == 2019].groupby("service_type").fare.median()
+    now = fact[fact.y == 2020]
+    off = (found.expected_fare - found.fare_amount.astype(float)).abs().median()
+    assert len(found) == len(now) and (found.expected_fare >= 0).all()
+    assert off <= (now.fare - now.service_type.map(usual)).abs().median() / 5
+
+
+def test_fares_without_trips_to_learn_from(spark):
+    from tripyard.operators import fares
+
+    trips = spark.sql("""SELECT * FROM VALUES ('green', 7L, 2.0D, 10L, 9.0D), (null, null, null, null, null), ('new', 1L, 9e9D, 5L, 1.0D)
+                         AS t(service_type, rate_code_id, trip_distance, trip_duration, fare_amount)""")
+    for past in (trips, trips.where("false")):
+        priced = fares.with_prices(trips, fares.fit_fares(past)).select(fares.expected_fare().alias("fare")).collect()
+        assert len(priced) == 3 and all(r.fare >= 0 for r in priced)

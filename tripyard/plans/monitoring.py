@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.drift import drift_report, file_sketches
+from tripyard.operators.fares import expected_fare, fit_fares, with_prices
 from tripyard.operators.time_joins import near_in_time, under_way_by_hour
-from tripyard.plans.warehouse import DIM_ZONES_SQL, FACT_TRIPS_SQL, Warehouse
+from tripyard.plans.warehouse import DIM_ZONES_SQL, FACT_TRIPS_SQL, Warehouse, write_fact_table
+from tripyard.schemas import TRIP_KEY
 from tripyard.session import fresh_dir, path_exists, use_utc
 from tripyard.sources.tables import TripTables
 
@@ -101,6 +103,14 @@ def zone_trips_under_way_job(spark: SparkSession, root: str) -> DataFrame:
         "pickup_location_id", "hour_start", "pickup_zone", "peak_trips", "peak_at", "average_trips")
 
 
+def expected_fares_job(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Fares charged in ``year`` beside those that the year before leads one to expect."""
+    fact = write_fact_table(spark, Warehouse(spark, root).fact_trips())  # read several times
+    prices = fit_fares(fact.where(F.year("pickup_datetime") == year - 1))
+    trips = with_prices(fact.where(F.year("pickup_datetime") == year), prices)
+    return trips.select(*TRIP_KEY, "fare_amount", expected_fare().alias("expected_fare"))
+
+
 # DuckDB SQL stating what these reports return.
 INCOMPLETE_DAYS_REPORT_SQL = f"""
 WITH t AS (SELECT service_type, CAST(pickup_datetime AS DATE) AS d, count(*) AS n FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2),
