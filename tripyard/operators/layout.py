@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.measures import month_start
@@ -58,7 +58,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str,
                   partition_by: list[str] | None = None,
-                  cluster_by: list[str] | None = None) -> DataFrame:
+                  cluster_by: list[str] | None = None,
+                  observe: tuple[Observation, list[Column]] | None = None) -> DataFrame:
     """Replace catalog table ``name`` with ``df``, stored at the fresh folder ``path``.
 
     The new data is written in full to its own folder; only then is the old definition
@@ -66,8 +67,13 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str,
     table, though between the drop and the create the name is briefly absent (Parquet
     tables have no atomic replace).  Nothing is deleted: the earlier version's folder is
     left to the storage's retention rules.
+
+    ``observe`` counts metrics while the rows are written.
     """
     out = cluster(df, partition_by or [], cluster_by or [])
+    if observe:
+        # After the rows are dealt out: a sample taken for that, or a repeated stage, counts nothing twice.
+        out = out.observe(observe[0], *observe[1])
     writer = out.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

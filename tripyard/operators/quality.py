@@ -151,8 +151,20 @@ def row_check_counts(df: DataFrame, table: str,
     ``specs`` holds ``(check_name, column_name, severity, violation condition)``; the
     result has one row per spec with the number of violating rows.
     """
-    counts = df.agg(*[F.count(F.when(cond, 1)).alias(f"_c{i}")
-                      for i, (_, _, _, cond) in enumerate(specs)])
+    return _row_check_report(df.agg(*_row_check_metrics(specs)), table, specs)
+
+
+def _row_check_metrics(specs: list[tuple[str, str | None, str, Column]]) -> list[Column]:
+    return [F.count(F.when(cond, 1)).alias(f"_c{i}") for i, (_, _, _, cond) in enumerate(specs)]
+
+
+def row_check_metrics(table: str) -> list[Column]:
+    """Counts that the row-level checks of a table need, to be observed while it is written."""
+    return _row_check_metrics(_row_specs(table))
+
+
+def _row_check_report(counts: DataFrame, table: str,
+                      specs: list[tuple[str, str | None, str, Column]]) -> DataFrame:
     rows = ", ".join(
         f"'{check}', {'NULL' if col is None else repr(col)}, '{sev}', `_c{i}`"
         for i, (check, col, sev, _) in enumerate(specs))
@@ -191,19 +203,27 @@ CHECK_ORDER = ["not_null", "unique", "accepted_values", "relationships",
                "no_negative_measures", "trip_duration", "mart_consistency"]
 
 
-def run_checks(tables: dict[str, DataFrame]) -> DataFrame:
+def run_checks(tables: dict[str, DataFrame],
+               observed: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Evaluate the 37 declared checks: 21 not-null, 5 unique, 3 accepted values,
     5 relationships (warn) and the 3 model tests.
 
     Row-level checks of a table share one scan; the relationship checks share one
     aggregate of the fact's keys.  ``failures`` counts violating rows (for unique:
     duplicated values; for relationships: child rows without a parent).  ``status`` is
-    'pass', 'warn' or 'fail'.
+    'pass', 'warn' or 'fail'.  ``observed`` holds :func:`row_check_metrics` of tables that were
+    counted while they were written; these are not scanned again for their row-level checks.
     """
     parts = []
     for table in ("dim_vendor", "dim_zones", "dim_payment_type", "dim_rate_code",
                   "fact_trips", "trips_union"):
-        parts.append(row_check_counts(tables[table], table, _row_specs(table)))
+        counts = (observed or {}).get(table)
+        if counts is None:
+            parts.append(row_check_counts(tables[table], table, _row_specs(table)))
+        else:
+            names = ", ".join(f"{name} bigint" for name in counts)
+            one = tables[table].sparkSession.createDataFrame([tuple(counts.values())], names)
+            parts.append(_row_check_report(one, table, _row_specs(table)))
     for table, col in UNIQUE.items():
         parts.append(_row_count(check_unique(tables[table], col), table, "unique", col))
     fact = tables["fact_trips"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tripyard.operators import aggregates as agg
 from tripyard.operators import models
@@ -15,7 +15,8 @@ from tripyard.operators.layout import (
     publish_view,
     write_partitioned,
 )
-from tripyard.operators.quality import run_checks
+from tripyard.operators.quality import row_check_metrics, run_checks
+from tripyard.operators.zorder import zorder
 from tripyard.plans.checks import warehouse_tables
 from tripyard.plans.files import read_typed_csv
 from tripyard.plans.warehouse import Warehouse, publish_mart, write_fact_table
@@ -41,6 +42,14 @@ def write_clustered_fact_job(spark: SparkSession, root: str) -> DataFrame:
     return table.select(*FACT_COLUMNS)
 
 
+def write_zone_ordered_fact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the fact as a table in which filters on the pickup zone, the dropoff zone or the pickup
+    time each skip files; read it back."""
+    stored = write_fact_table(spark, Warehouse(spark, root).fact_trips()).select(*FACT_COLUMNS)
+    ordered = zorder(stored, ["pickup_location_id", "dropoff_location_id", "pickup_datetime"])
+    return publish_table(spark, ordered, "fact_trips_by_zone", fresh_dir(spark, "fact_trips_by_zone"))
+
+
 def raw_layout(spark: SparkSession, raw: DataFrame, ts: str, layout: str,
                cluster_by: list[str] | None = None) -> tuple[DataFrame, str | None]:
     """A copy of a raw table in one of three layouts: ``plain`` (as delivered),
@@ -98,13 +107,15 @@ def vendor_trips_in_range_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def materialize(spark: SparkSession, w: Warehouse) -> dict[str, tuple[str, DataFrame]]:
+def materialize(spark: SparkSession, w: Warehouse,
+                observe: tuple[Observation, list[Column]] | None = None) -> dict[str, tuple[str, DataFrame]]:
     """Publish the union as a view and the fact, dimensions and marts as replaced
     tables.  The marts are computed from the published fact, so the fact's
-    deduplication runs once.  Returns ``{name: (kind, frame)}``."""
+    deduplication runs once.  ``observe`` counts metrics of the fact as it is written.  Returns
+    ``{name: (kind, frame)}``."""
     published: dict[str, tuple[str, DataFrame]] = {}
     published["trips_union"] = ("view", publish_view(w.trips_union(), "trips_union"))
-    fact = write_fact_table(spark, w.fact_trips()).select(*FACT_COLUMNS)
+    fact = write_fact_table(spark, w.fact_trips(), observe=observe).select(*FACT_COLUMNS)
     published["fact_trips"] = ("table", fact)
     dims = {
         # Same vendors as the union: the vendor is part of the deduplication key.
@@ -142,12 +153,14 @@ def build_warehouse(spark: SparkSession, w: Warehouse) -> tuple[dict[str, DataFr
     """The whole build: staging, union, fact, four dimensions and two marts in their
     layouts, then all declared checks over the published tables.  Returns the published
     tables and the check report (table, check, column, severity, failures, status)."""
-    published = materialize(spark, w)
+    counts = Observation()
+    published = materialize(spark, w, (counts, row_check_metrics("fact_trips")))
     tables = warehouse_tables(w, published["fact_trips"][1])
     for name in ("dim_vendor", "dim_zones", "dim_payment_type", "dim_rate_code",
                  "mart_month_revenue"):
         tables[name] = published[name][1]
-    return {name: df for name, (_, df) in published.items()}, run_checks(tables)
+    return {name: df for name, (_, df) in published.items()}, run_checks(
+        tables, {"fact_trips": counts.get})
 
 
 def build_warehouse_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ which Catalyst keeps only the columns the report needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tripyard.operators import aggregates as agg
 from tripyard.operators import models
@@ -70,14 +70,15 @@ class Warehouse:
 
 
 def write_fact_table(spark: SparkSession, fact: DataFrame, name: str = "fact_trips",
-                     cluster_by: list[str] | None = None) -> DataFrame:
+                     cluster_by: list[str] | None = None,
+                     observe: tuple[Observation, list[Column]] | None = None) -> DataFrame:
     """Publish the fact partitioned by pickup month (clustered inside each month)."""
     with_month, month_col = add_time_partition(fact, "pickup_datetime", "month",
                                                "pickup_month")
     return publish_table(spark, with_month, name, fresh_dir(spark, name),
                          partition_by=[month_col],
                          cluster_by=cluster_by if cluster_by is not None
-                         else ["service_type", "payment_type_id"])
+                         else ["service_type", "payment_type_id"], observe=observe)
 
 
 def stage_yellow_job(spark: SparkSession, root: str) -> DataFrame:
