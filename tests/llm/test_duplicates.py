@@ -99,3 +99,36 @@ def test_passages_in_odd_tables(docs_of):
     assert [r.text for r in got if r.doc_id == 1] == [text] * 2
     assert all(r.text == "" for r in got if r.doc_id == 2)
     assert passage_dedup.remove_repeated_passages(docs_of()).count() == 0
+
+
+def test_a_text_of_borrowed_phrases_stays(docs_of):
+    """Made-up texts: one is stitched from short pieces of thirty others."""
+    rng = random.Random(8)
+    others = [prose(rng, 200) for _ in range(30)]
+    stitched = " ".join(" ".join(t.split()[50:56]) for t in others)
+    got = passage_dedup.remove_repeated_passages(docs_of(*enumerate([*others, stitched]))).collect()
+    assert all(not r.removed for r in got)
+
+
+def test_removed_passages_equal_brute_force(docs_of):
+    """Every run of chunks compared as text with those of all earlier documents."""
+    rng, chunking = random.Random(9), passage_dedup.Chunking()
+    shared = [prose(rng, rng.randint(10, 90)) for _ in range(12)]
+    texts = [" ".join(rng.choice(shared) if rng.random() < 0.4 else prose(rng, 30) for _ in range(6)) for _ in range(40)]
+    texts += ["same words " * 60, "same words " * 50, texts[3]]
+    seen, expected = set(), []
+    for text in texts:
+        ends, words = passage_dedup.chunk_ends(text.encode(), chunking)
+        starts = [0, *ends.tolist()]
+        chunks = [text[a:b].rstrip() for a, b in zip(starts, starts[1:])]
+        runs, firsts = {}, [i for i in range(len(chunks)) if sum(words[i:]) >= chunking.min_words]
+        for i in firsts:
+            after = next(j for j in range(i, len(chunks) + 1) if sum(words[i:j]) >= chunking.min_words)
+            runs[i, after] = tuple(chunks[i:after])
+        if firsts:
+            runs[firsts[-1], len(chunks)] = tuple(chunks[firsts[-1]:])
+        gone = {k for (a, b), run in runs.items() if run in seen for k in range(a, b)}
+        expected.append("".join(text[starts[k]:starts[k + 1]] for k in range(len(chunks)) if k not in gone))
+        seen |= set(runs.values())
+    got = passage_dedup.remove_repeated_passages(docs_of(*enumerate(texts)).withColumn("_clean", F.lit("extra"))).collect()
+    assert [r.text for r in sorted(got)] == expected and expected != texts and {r._clean for r in got} == {"extra"}

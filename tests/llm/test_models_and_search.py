@@ -35,6 +35,14 @@ def test_scores_separate_unseen_texts(spark):
     assert ((0 <= odd) & (odd <= 1)).all()
 
 
+def test_copies_take_one_place_in_the_sample(spark):
+    """Made-up texts: 300 copies of one and 40 others."""
+    rows = [(i, "copy" if i < 300 else f"text {i}", True) for i in range(340)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    drawn, shares = quality_score.draw_texts(docs.select("doc_id", "text"), docs.select("doc_id", "good"))
+    assert sorted(drawn[True]) == sorted({t for _, t, _ in rows}) and shares == {True: 340}
+
+
 def test_scores_without_one_of_the_labels(spark):
     for rows in ([], [("good text", True)] * 3):
         model = fit_quality(spark, rows)

@@ -138,3 +138,15 @@ def test_mined_combinations_block_other_pages(spark):
          (1, "http://new.org/bonus/casino")], "page_id long, url string")
     got = {(r.page_id, r.verdict) for r in url_filter.judge_urls(pages, labelled).collect()}
     assert got == {(1, "block"), (2, "allow"), (3, "allow")}
+
+
+def test_long_query_strings_and_small_families(spark):
+    """Made-up addresses: forty fixed words on one site, and a spam family of 60 pages among 20,000."""
+    words = "&".join(f"word{chr(97 + i // 26)}{chr(97 + i % 26)}=x" for i in range(40))
+    rows = [(f"http://long.org/?{words}&n={i}", i % 2 == 0) for i in range(400)]
+    rows += [(f"http://s{i % 9}.org/pills/{i}", True) for i in range(60)]
+    rows += [(f"http://s{i % 9}.org/page/{i}", i % 20 == 0) for i in range(20_000)]
+    labelled = spark.createDataFrame(rows, "url string, unwanted boolean")
+    pages = spark.createDataFrame([(1, "http://new.org/pills"), (2, f"http://new.org/?{words}"), (3, None)], "_tokens long, url string")
+    got = {(r._tokens, r.verdict) for r in url_filter.judge_urls(pages, labelled).collect()}
+    assert got == {(1, "block"), (2, "allow"), (3, "allow")}

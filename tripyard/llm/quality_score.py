@@ -89,10 +89,12 @@ def _calibrate(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float
 def draw_texts(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> tuple[dict, dict]:
     """Texts drawn of each label, and the number of usable documents with it.
 
-    Labels meet the ids and hashes of the texts; only the texts drawn are moved.
+    Labels meet the ids and hashes of the texts; only the texts drawn are moved.  Copies of a text
+    take one place.
     """
     def top(good: bool) -> DataFrame:
-        return keyed.where(F.col("good") == good).orderBy("_hash", "doc_id").limit(sample.texts)
+        different = keyed.where(F.col("good") == good).groupBy("_hash", "good").agg(F.min("doc_id").alias("doc_id"))
+        return different.select("doc_id", "_hash", "good").orderBy("_hash").limit(sample.texts)
 
     hashed = docs.where(F.char_length("text").between(1, sample.max_chars)).select(
         "doc_id", F.xxhash64("text").alias("_hash"))

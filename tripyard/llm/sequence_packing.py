@@ -59,17 +59,61 @@ def best_fit(counts: Counter[int], capacity: int) -> Plan:
     return [(filling, times) for fillings in open_at.values() for filling, times in fillings.items()]
 
 
-def fillings(counts: Counter[int], lengths: list[int], room: int, most: int = FILLINGS) -> list[tuple[int, ...]]:
+def fullest(counts: Counter[int], fitting: list[int], room: int) -> tuple[int, ...]:
+    """The pieces that fill ``room`` best, of any number; long pieces before short ones.
+
+    ``sums`` has a bit for each total that the pieces up to a length can reach.
+    """
+    inside, sums = (1 << (room + 1)) - 1, [1]
+    for x in reversed(fitting):
+        reached, left, copies = sums[-1], min(counts[x], room // x), 1
+        while left:
+            copies = min(copies, left)
+            reached |= reached << (copies * x) & inside
+            left -= copies
+            copies *= 2
+        sums.append(reached)
+        if reached >> room:
+            break
+    total, chosen = sums[-1].bit_length() - 1, []
+    for x, before in zip(fitting[len(fitting) - len(sums) + 1:], sums[-2::-1]):
+        n = next(n for n in range(min(counts[x], total // x), -1, -1) if before >> (total - n * x) & 1)
+        chosen += [x] * n
+        total -= n * x
+    return tuple(chosen)
+
+
+def every_filling(counts: Counter[int], fitting: list[int], room: int) -> Iterator[tuple[int, ...]]:
+    """All ways to fill ``room`` to which no piece left can be added."""
+    def fill(at: int, room: int, skipped: int) -> Iterator[tuple[int, ...]]:
+        """``skipped`` is the shortest piece left out so far, which must not fit in the end."""
+        if at == len(fitting):
+            if room < skipped:
+                yield ()
+            return
+        x = fitting[at]
+        for n in range(min(counts[x], room // x), -1, -1):
+            shortest = min(skipped, x) if n < counts[x] else skipped
+            for rest in fill(at + 1, room - n * x, shortest):
+                yield (x,) * n + rest
+
+    return fill(0, room, room + 1)
+
+
+def fillings(counts: Counter[int], lengths: list[int], room: int, most: int | None = FILLINGS) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``room`` from ``counts``, least waste first.
 
     One piece that fits exactly dominates everything else.  Then come pairs, for each first
-    piece with the longest second one, and last the greedy filling.
+    piece with the longest second one, the fullest filling of any number of pieces unless a pair
+    fits exactly, and the greedy one.  Without a limit (``most`` is None) all are listed.
     """
     if counts[room]:
         return [(room,)]
     fitting = [x for x in lengths if x <= room and counts[x]]
     if not fitting:
         return [()]
+    if most is None:
+        return sorted(every_filling(counts, fitting, room), key=lambda f: (-sum(f), len(f), [-x for x in f]))
     found = {}
     low = len(fitting) - 1
     for i, a in enumerate(fitting):
@@ -89,12 +133,18 @@ def fillings(counts: Counter[int], lengths: list[int], room: int, most: int = FI
         greedy += [x] * n
         rest -= n * x
     found[tuple(greedy)] = room - rest
+    if max(found.values()) < room:
+        best = fullest(counts, fitting, room)
+        found[best] = sum(best)
     return sorted(found, key=lambda f: (-found[f], len(f), [-x for x in f]))[:most]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> Plan:
+def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, steps: int = SEARCH_STEPS,
+                   most: int | None = FILLINGS) -> Plan:
     """Fillings for all pieces in as few sequences as the search finds.
 
+    With ``most`` None every filling is tried around each longest piece; given steps enough, the
+    plan is then the best there is, which suits small tables of lengths.
     ``counts`` has the number of pieces by length, from 1 to ``capacity``.
     """
     left = Counter({n: c for n, c in counts.items() if c})
@@ -108,7 +158,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, steps: int
     def options() -> list[tuple[int, ...]]:
         longest = lengths[top]
         left[longest] -= 1
-        ways = [(longest, *f) for f in fillings(left, lengths[top:], capacity - longest)]
+        ways = [(longest, *f) for f in fillings(left, lengths[top:], capacity - longest, most)]
         left[longest] += 1
         return ways[::-1]
 
@@ -169,11 +219,13 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
     return docs.select("doc_id", "text").mapInPandas(cut, schema + ", ids binary" * with_ids)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, steps: int = SEARCH_STEPS,
+         most: int | None = FILLINGS) -> DataFrame:
     """``pieces`` (any rows with a ``length``) with sequence_id and offset.
 
     Sequences are filled without gaps from offset 0.  Pieces of equal length are
-    interchangeable; repeated rows are packed each for itself.
+    interchangeable; repeated rows are packed each for itself.  ``steps`` and ``most`` bound the
+    search of :func:`plan_sequences`.
     """
     spark = pieces.sparkSession
     pieces = stored(pieces.drop("sequence_id", "offset").withColumn(
@@ -184,7 +236,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             {"sequence_id": F.lit(None).cast("long"), "offset": F.lit(None).cast("long")})
     # Places of the pieces of each length: from ``first`` on, ``times`` sequences in a row.
     places, taken, sequence = [], Counter(), 0
-    for filling, times in plan_sequences(counts, capacity):
+    for filling, times in plan_sequences(counts, capacity, steps, most):
         offset = 0
         for length in filling:
             places.append((length, taken[length], times, sequence, offset))

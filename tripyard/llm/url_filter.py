@@ -22,7 +22,6 @@ SITE_RULES = (
     ("block", "net", "/fr/"),
 )
 MIN_PAGES = 50
-MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.6
 _UNWANTED = "!unwanted"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -56,27 +55,42 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(words, lambda w: w.rlike(r"\p{L}"))))
 
 
-def mined_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_support: float = MIN_SUPPORT,
-                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mined_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that mostly lead to unwanted pages: rule_id, tokens, confidence.
 
-    ``labelled`` has tokens and unwanted.  A combination must occur with unwanted pages in
-    at least ``min_support`` of all labelled pages and on ``min_pages`` of them, and
-    ``min_confidence`` of the pages that have it must be unwanted.
+    ``labelled`` has tokens and unwanted.  A combination must occur on ``min_pages`` unwanted pages,
+    however large the input, and ``min_confidence`` of the pages that have it must be unwanted.
+
+    Only tokens that are more common on unwanted pages than elsewhere are combined.  Those sure
+    enough alone are rules already, so no combination needs them, and tokens that always occur
+    together count as one: long fixed query strings thus add no combinations of their own.
     """
-    items = stored(labelled.where(F.size("tokens") > 0).select(
-        F.when(F.col("unwanted"), F.concat("tokens", F.array(F.lit(_UNWANTED))))
-        .otherwise(F.col("tokens")).alias("items")), "url_items")
-    pages = items.count()
-    support = max(min_support, min_pages / pages) if pages else 1.0
-    if support > 1 or not pages:
-        return items.sparkSession.createDataFrame(
-            [], "rule_id long, tokens array<string>, confidence double")
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
-    return stored(
-        model.associationRules.where(F.col("consequent") == F.array(F.lit(_UNWANTED)))
-        .select(F.monotonically_increasing_id().alias("rule_id"),
-                F.col("antecedent").alias("tokens"), "confidence"), "url_rules")
+    pages = stored(labelled.where(F.size("tokens") > 0).select(
+        F.monotonically_increasing_id().alias("page"), "tokens", "unwanted"), "labelled_urls")
+    number, unwanted = pages.agg(F.count("*"), F.count_if("unwanted")).first()
+    by_page = pages.select("page", "unwanted", F.explode("tokens").alias("token"))
+    # Equal counts and equal sums of two hashes of the pages: the same pages.
+    tokens = by_page.groupBy("token").agg(
+        F.count("*").alias("n"), F.count_if("unwanted").alias("bad"),
+        F.struct(*[F.sum(F.xxhash64("page", F.lit(i)).cast("decimal(38,0)")) for i in (1, 2)]).alias("where"))
+    confidence = F.col("bad") / F.col("n")
+    merged = stored(tokens.where((F.col("bad") >= min_pages) & (confidence > unwanted / max(number, 1))).groupBy(
+        "where", "n", "bad").agg(F.sort_array(F.collect_list("token")).alias("tokens")).select(
+        F.col("tokens")[0].alias("item"), "tokens", confidence.alias("confidence")), "url_tokens")
+    sure = F.col("confidence") >= min_confidence
+    alone = merged.where(sure).select(F.col("tokens"), "confidence")
+    items = stored(
+        by_page.join(merged.where(~sure).select(F.col("item").alias("token")), "token")
+        .groupBy("page", "unwanted").agg(F.collect_list("token").alias("items"))
+        .select(F.when(F.col("unwanted"), F.concat("items", F.array(F.lit(_UNWANTED)))).otherwise(F.col("items")).alias("items")),
+        "url_items")
+    left = items.count()
+    rules = alone
+    if left >= min_pages:
+        model = FPGrowth(itemsCol="items", minSupport=min_pages / left, minConfidence=min_confidence).fit(items)
+        combined = model.associationRules.where(F.col("consequent") == F.array(F.lit(_UNWANTED)))
+        rules = alone.unionByName(combined.select(F.col("antecedent").alias("tokens"), "confidence"))
+    return stored(rules.select(F.monotonically_increasing_id().alias("rule_id"), "tokens", "confidence"), "url_rules")
 
 
 def matched_tokens(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -97,8 +111,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules=SITE_RULES, **mining
 
     ``labelled`` has url and unwanted.  A URL that no rule of ``rules`` fits and no mined
     combination matches is allowed, and so are null and malformed ones.  Repeated URLs are
-    judged alike; columns of the same names are replaced.
+    judged alike; columns of the same names are replaced, all others stay.
     """
+    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    pages = pages.select("url", F.struct(*own).alias("_own"))
     mined = mined_rules(labelled.select(
         url_tokens(F.col("url")).alias("tokens"), F.coalesce("unwanted", F.lit(False)).alias("unwanted")),
         **mining)
@@ -111,7 +127,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules=SITE_RULES, **mining
         F.col("tokens").alias("_blocked"), F.lit("block").alias("_mined"))
     return ruled.join(blocked, F.col("_tokens") == F.col("_blocked"), "left").withColumn(
         "verdict", F.coalesce("_said", "_mined", F.lit("allow"))
-    ).drop("_said", "_tokens", "_blocked", "_mined")
+    ).select("_own.*", "host", "path", "rule", "verdict")
 
 
 def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
