@@ -34,7 +34,7 @@ def odd_texts(n):
 
 
 def test_encoder_equals_the_library(tokenizer, plain):
-    encoder = TextEncoder(tokenizer, kept_words=50)
+    encoder = TextEncoder(tokenizer, room=10_000)
     for text in [None, "", *odd_texts(3000)]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text), repr(text)
 
@@ -64,6 +64,46 @@ def test_search_beats_best_fit():
     assert sum(t for _, t in sequence_packing.plan_sequences(counts, 12)) == 2
 
 
+def test_fillings_of_many_pieces():
+    counts = {800: 1000, 450: 1000, 400: 1000, 398: 1000}  # one of each fills a sequence
+    assert sum(t for _, t in sequence_packing.plan_sequences(counts)) == 1000
+
+
+def fewest_sequences(lengths, capacity):
+    """Every piece tried in every sequence."""
+    best = len(lengths)
+
+    def place(at, rooms):
+        nonlocal best
+        if at == len(lengths):
+            best = min(best, len(rooms))
+        elif len(rooms) < best:
+            for i, room in enumerate(rooms):
+                if room >= lengths[at]:
+                    place(at + 1, [*rooms[:i], room - lengths[at], *rooms[i + 1:]])
+            place(at + 1, [*rooms, capacity - lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_whole_search_finds_the_optimum():
+    rng = random.Random(6)
+    for _ in range(60):
+        lengths = [rng.randint(10, 60) for _ in range(rng.randint(1, 8))]
+        plan = sequence_packing.plan_sequences(Counter(lengths), 100, 10**6, None)
+        assert sum(t for _, t in plan) == fewest_sequences(lengths, 100)
+
+
+def test_kept_words_stay_within_bounds(tokenizer, plain):
+    """A small cache forgets rare words, and results stay those of the library."""
+    rng, encoder = random.Random(3), TextEncoder(tokenizer, 50_000)
+    for _ in range(40):
+        text = "the same " + " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(200))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text)
+        assert encoder.words.size < 150_000 and len(encoder.words) + len(encoder.words.older) < 1500
+
+
 def test_packed_pieces_rebuild_the_documents(docs_of, tokenizer, plain):
     texts = [None, "", "one two " * 400, *odd_texts(200)]
     docs = docs_of(*enumerate(texts), (1, "again"), (None, "no id"))

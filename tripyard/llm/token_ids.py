@@ -19,6 +19,8 @@ _SPACE = re.compile(r"(?<=\S) (?=\S)")
 _OTHER_SPACE = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 _TAIL = ".,;:!?*$%&#|()-"
 _LATIN = range(0x250)
+#: Bytes that a kept result takes beside its letters and ids.
+_ENTRY = 190
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -38,15 +40,30 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class _Kept(dict):
-    """Results of ``make`` by argument."""
+    """Results of ``make`` by argument, in memory of bounded size.
 
-    def __init__(self, make: Callable[[str], bytes]):
-        self.make = make
+    When the newest ones fill ``room`` bytes they become the older ones, and what was older and
+    not asked for since is forgotten.  Frequent words thus stay.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], room: int):
+        self.make, self.room, self.size, self.older = make, room, 0, {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        self.size += _ENTRY + len(key) + len(value)
         return value
 
+    def turn_over(self) -> None:
+        """Make room if it is used up; to be called between texts."""
+        if self.size > self.room:
+            self.older = dict(self)
+            self.clear()
+            self.size = 0
+
 
 class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
@@ -56,11 +73,10 @@ class TextEncoder:
     tokenizers are encoded whole.
     """
 
-    def __init__(self, content: str, kept_words: int = 300_000):
+    def __init__(self, content: str, room: int = 96 << 20):
         self.tokenizer = Tokenizer.from_str(content)
-        self.kept_words = kept_words
-        self.words = _Kept(self._word)
-        self.marks = _Kept(self._whole)
+        self.words = _Kept(self._word, room)
+        self.marks = _Kept(self._whole, room // 16)
         self.model = self.tokenizer.model
         parts = json.loads(content)
         self.added = [t["content"] for t in parts.get("added_tokens") or []]
@@ -78,6 +94,8 @@ class TextEncoder:
         """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
+        self.words.turn_over()
+        self.marks.turn_over()
         if not text.isascii():
             text = text.encode("utf-8", "replace").decode()
         if not self.by_word or any(map(text.__contains__, self.added)):
@@ -89,8 +107,6 @@ class TextEncoder:
         return self.line_feed.join([self._word(first, "") + self._words(rest) for first, *rest in lines])
 
     def _words(self, words: list[str]) -> bytes:
-        if len(self.words) > self.kept_words:
-            self.words.clear()
         return b"".join(map(self.words.__getitem__, words))
 
     def _whole(self, text: str) -> bytes:
