@@ -78,12 +78,29 @@ def test_licence_notices_of_other_licences():
     scan = license_scan.LicenseScanner().scan
     by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
     gpl = "This work is licensed under the GNU {}General Public License, version {}."
-    others = ["Released under the BSD License.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC-ND 4.0.",
-              "Licensed under CC BY 3.0.", "Licensed under the Apache License, Version 1.1.", gpl.format("", 2),
-              gpl.format("Lesser ", 3), gpl.format("Affero ", 3), by.format("-ShareAlike"), by.format("-NoDerivatives")]
-    assert [text for text in others if list(scan(text))] == []
-    same = [by.format(" NonCommercial"), by.format(""), gpl.format("", "3.0"), "It is licensed under CC BY 4.0 now."]
-    assert [f[0] for text in same for f in scan(text)] == ["CC-BY-NC-4.0", "CC-BY-4.0", "GPL-3.0", "CC-BY-4.0"]
+    unknown = ["Released under the Zope License.", "Licensed under CC BY-SA 2.5.", "Licensed under CC BY 2.0.",
+               "Licensed under the Apache License, Version 1.1.", gpl.format("", 1), gpl.format("Library ", 2),
+               "SPDX-License-Identifier: EPL-2.0", "He told us that the MIT License is short.",
+               "The MIT License (MIT) was the topic of the day."]
+    assert [text for text in unknown if list(scan(text))] == []
+    known = {
+        "Released under the BSD License.": "BSD", "# BSD 3-Clause License": "BSD-3-Clause",
+        "BSD 2-Clause License\n": "BSD-2-Clause", "MIT License": "MIT", " * The MIT License (MIT)": "MIT",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY 3.0.": "CC-BY-3.0", "It is licensed under CC BY 4.0 now.": "CC-BY-4.0",
+        by.format(""): "CC-BY-4.0", by.format(" NonCommercial"): "CC-BY-NC-4.0",
+        by.format("-ShareAlike"): "CC-BY-SA-4.0", by.format("-NoDerivatives"): "CC-BY-ND-4.0",
+        gpl.format("", 2): "GPL-2.0", gpl.format("", "3.0"): "GPL-3.0", gpl.format("Lesser ", 3): "LGPL-3.0",
+        gpl.format("Lesser ", "2.1"): "LGPL-2.1", gpl.format("Affero ", 3): "AGPL-3.0",
+        "// SPDX-License-Identifier: MIT": "MIT", "x = 1  # SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0"}
+    assert {text: [f[0] for f in scan(text)] for text in known} == {text: [name] for text, name in known.items()}
+
+
+def test_every_notice_is_found_as_itself():
+    scan = license_scan.LicenseScanner().scan
+    notices = [(name, text) for name, texts in license_scan.TEMPLATES.items() for text in texts]
+    text = "\n".join(f"A sentence on something else.\n{notice}\n" for _, notice in notices)
+    assert [(f[0], text[f[1]:f[2]], f[5]) for f in scan(text)] == [(*notice, True) for notice in notices]
 
 
 def nearest(rows, queries, k):

@@ -21,8 +21,28 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.tables import read_table
 
-#: Notices in their published wording, by SPDX id.
-TEMPLATES = {
+#: Conditions of the Creative Commons licences by their short names, and the versions in use.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"4.0": "International", "3.0": "Unported"}
+
+#: The GNU licences, with the names that their notices use.
+GNU = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+
+#: Other notices in their published wording, by SPDX id.
+OTHERS = {
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -30,6 +50,14 @@ TEMPLATES = {
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
         "to whom the Software is furnished to do so, subject to the following conditions:",
+        "MIT License",
+        "The MIT License (MIT)",
+    ],
+    "ISC": [
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this permission "
+        "notice appear in all copies.",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -37,31 +65,45 @@ TEMPLATES = {
         "except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either version "
-        "3 of the License, or (at your option) any later version.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-        "License.",
-    ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
     "BSD": [
+        "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met:",
     ],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Released under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["BSD 3-Clause License", "Released under the BSD 3-Clause License."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
 }
+
+
+def _templates() -> dict[str, list[str]]:
+    """All notices by SPDX id, each id with its machine-readable line."""
+    found = {name: list(texts) for name, texts in OTHERS.items()}
+    for name, (title, version) in GNU.items():
+        found[name] = [
+            f"This work is licensed under the {title}, version {version}.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of "
+            f"the {title} as published by the Free Software Foundation, either version {version} of the "
+            "License, or (at your option) any later version."]
+    for version, region in CC_VERSIONS.items():
+        for short, conditions in CC_CONDITIONS.items():
+            found[f"CC-{short}-{version}"] = [
+                f"Licensed under CC {short} {version}.",
+                f"This work is licensed under a Creative Commons {conditions} {version} {region} License."]
+    for name, texts in found.items():
+        ids = [f"{name}-only", f"{name}-or-later", name] if name in GNU else [name]
+        texts += [f"SPDX-License-Identifier: {i}" for i in ids if i != "BSD"]
+    return found
+
+
+TEMPLATES = _templates()
 #: Every notice has one of these words, anywhere in it.
-CUE = r"(?i)licen[cs]e|permission\s+is\s+hereby|redistribut|creative\s+commons"
+CUE = r"(?i)licen[cs]e|hereby\s+granted|redistribut|creative\s+commons"
+#: Notices of up to so many words without a colon are titles; they count only if they fill their
+#: line, as prose that speaks of a licence grants none.
+TITLE_WORDS = 4
 #: What tells licences apart: names, versions and conditions.  A notice has those of its template
 #: and no others, however small the difference in wording.
 MARKS = re.compile(
@@ -73,6 +115,7 @@ MARKS = re.compile(
 MIN_SAVED = 0.4
 MIN_WORDING = 0.8
 _WORD = re.compile(r"[^\s]+")
+_REST_OF_LINE = re.compile(r"(?:(?!\n)[\W_])*+(?:\n|\Z)")
 FINDINGS = ("license string, start long, end long, saved double, wording double, exact boolean, "
             "missing array<string>, added array<string>")
 
@@ -117,6 +160,34 @@ def _aligned(found: list[str], wanted: list[str]) -> list[tuple[int, int]]:
     return places[::-1]
 
 
+def _fills_line(text: str, start: int, end: int) -> bool:
+    """Whether nothing but marks, as of comments or headings, stands on the lines of a passage beside it."""
+    while start and text[start - 1] != "\n":
+        start -= 1
+        if text[start].isalnum():
+            return False
+    return _REST_OF_LINE.match(text, end) is not None
+
+
+class Nearby:
+    """The words of a text around places that move forward; each word is prepared once.
+
+    ``starts`` has the place of every word.
+    """
+
+    def __init__(self, text: str, starts: array):
+        self.text, self.starts, self.low, self.found, self.plain = text, starts, 0, [], []
+
+    def words(self, low: int, high: int) -> tuple[list[re.Match], list[str]]:
+        """The words number ``low`` to ``high`` as they stand and in plain form; ``low`` never falls."""
+        done = low - self.low
+        self.low, self.found, self.plain = low, self.found[done:], self.plain[done:]
+        more = [_WORD.match(self.text, at) for at in self.starts[low + len(self.found):high]]
+        self.found += more
+        self.plain += [_plain(m[0]) for m in more]
+        return self.found, self.plain
+
+
 class LicenseScanner:
     """Finds the notices of ``templates`` in one text after the other."""
 
@@ -130,21 +201,19 @@ class LicenseScanner:
                 starts = [m.start() for m in _WORD.finditer(text)]
                 cues = {bisect_right(starts, m.start()) - 1 for m in self.cue.finditer(text)}
                 words = _WORD.findall(text)
-                self.notices.append((name, words, [_plain(w) for w in words], cues, _marks(text),
+                plain = [_plain(w) for w in words]
+                title = len(words) <= TITLE_WORDS and ":" not in text
+                self.notices.append((name, words, title, plain, frozenset(plain), cues, _marks(text),
                                      zstandard.ZstdCompressor(level=3, dict_data=raw)))
         self.reach = max((_with_slack(len(words)) for _, words, *_ in self.notices), default=0)
 
-    def at(self, text: str, starts: array, cue: int, floor: int) -> tuple | None:
-        """The best notice around the word number ``cue``, from the word ``floor`` on.
-
-        ``starts`` has the place of every word of the text.
-        """
+    def at(self, text: str, near: Nearby, cue: int, floor: int) -> tuple | None:
+        """The best notice around the word number ``cue``, from the word ``floor`` on."""
         low = max(floor, cue - 2 * self.reach)
-        found = [_WORD.match(text, at) for at in starts[low:cue + 2 * self.reach]]
-        plain = [_plain(m[0]) for m in found]
+        found, plain = near.words(low, cue + 2 * self.reach)
         there, best = set(plain), None
-        for name, words, wanted, cues, marks, compressor in self.notices:
-            if sum(w in there for w in wanted) < MIN_WORDING * len(words):
+        for name, words, title, wanted, different, cues, marks, compressor in self.notices:
+            if len(different - there) > (1 - MIN_WORDING) * len(words):
                 continue
             slack = _with_slack(len(words)) - len(words)
             for first in {cue - low - c for c in cues}:
@@ -163,7 +232,7 @@ class LicenseScanner:
                 if not a - same[0][1] <= cue - low < b + len(words) - 1 - same[-1][1]:
                     continue
                 span = found[a].start(), found[b - 1].end()
-                if _marks(text[slice(*span)]) != marks:
+                if _marks(text[slice(*span)]) != marks or title and not _fills_line(text, *span):
                     continue
                 block = text[slice(*span)].encode("utf-8", "replace")
                 saved = len(self.plain.compress(block)) - len(compressor.compress(block))
@@ -179,8 +248,9 @@ class LicenseScanner:
     def scan(self, text: str) -> Iterator[tuple]:
         """All notices of a text in order; they do not overlap."""
         starts, end, floor = array("q", (m.start() for m in _WORD.finditer(text))), 0, 0
+        near = Nearby(text, starts)
         while m := self.cue.search(text, end):
-            found = self.at(text, starts, bisect_right(starts, m.start()) - 1, floor)
+            found = self.at(text, near, bisect_right(starts, m.start()) - 1, floor)
             end = m.end()
             if found:
                 yield found
