@@ -109,6 +109,17 @@ def test_taken_documents_hold_the_words_taken(docs_of):
     assert source_mix.taken_documents(source_mix.mix_sources(docs_of())).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(docs_of):
+    names = ["epochs", "cut_key", "cut_size", "cut_words", "key", "given", "_source", "weight", "a.b"]
+    docs = docs_of(*mix_rows())
+    mixed = source_mix.mix_sources(docs.withColumns({n: F.col("doc_id") for n in names} | {"taken": F.lit("old")}))
+    assert mixed.columns == [*docs.columns, *names, "size", "source_size", "target", "taken"]
+    rows = mixed.collect()
+    assert all(r[n] == r.doc_id for r in rows for n in names)
+    plain = source_mix.mix_sources(docs).collect()
+    assert sorted((r.doc_id, r.taken) for r in rows) == sorted((r.doc_id, r.taken) for r in plain)
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("http://A.Example.COM/en/1?q#x", "a.example.com", "/en/1", "example.com/en/", "block"),
     ("http://www.example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/", "allow"),

@@ -102,19 +102,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     0, a null source is a source, and columns of the same names are replaced.  The result
     depends on ids, texts and ``seed`` only.
     """
-    sized = docs.withColumns({
-        "size": count_words(F.col("text")), "_key": F.xxhash64("doc_id", F.lit(seed))})
-    sizes = stored(sized.select("source", F.col("_key").alias("key"), "size"), "document_sizes")
+    given = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
+    # The given columns travel in one, where no name can clash with those of the mix.
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in given]).alias("given"), "source",
+        count_words(F.col("text")).alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("key"))
+    sizes = stored(sized.select("source", "key", "size"), "document_sizes")
     cuts = stored(source_cuts(sizes, source_targets(sizes, weights, max_repeats)), "source_cuts")
-    mixed = sized.drop("source_size", "target", "taken").join(
-        cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
+    mixed = sized.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
     last_pass = (
-        F.when(F.col("_key") < F.col("cut_key"), F.col("size"))
-        .when(F.col("_key") == F.col("cut_key"),
+        F.when(F.col("key") < F.col("cut_key"), F.col("size"))
+        .when(F.col("key") == F.col("cut_key"),
               F.expr("cast(cast(size as decimal(19,0)) * cut_words div cut_size as long)"))
         .otherwise(F.lit(0)))
-    return mixed.withColumn("taken", F.col("size") * F.col("epochs") + last_pass).drop(
-        "_key", "_source", "epochs", "cut_key", "cut_size", "cut_words")
+    return mixed.select(
+        *[F.col(f"given.`{c}`") for c in given], "size", "source_size", "target",
+        (F.col("size") * F.col("epochs") + last_pass).alias("taken"))
 
 
 def taken_documents(mixed: DataFrame) -> DataFrame:
