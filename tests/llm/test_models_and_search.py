@@ -155,3 +155,21 @@ def test_relaxed_search_finds_most(spark):
     assert hits >= 0.9 * sum(map(len, want.values()))
     assert vector_search.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
     assert vector_search.nearest_neighbours(vectors.limit(3), vectors.limit(1)).count() == 2
+
+
+def test_far_shards_are_skipped(spark):
+    """Made-up vectors: forty dense groups far from each other, one of them with a third of all rows."""
+    rng = np.random.default_rng(5)
+    middles = rng.normal(size=(40, 8)) * 100
+    rows = [(i, (middles[i % 40 if i % 3 else 7] + rng.normal(size=8)).tolist()) for i in range(4000)]
+    rows += [(5000, [1.0, 2.0]), (5001, [3.0, 2.0]), (5002, [1.0] * 12), (5003, [2.0] * 12)]
+    queries = {*range(0, 4000, 50), 5000, 5003}
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").cache()
+    asked = vectors.where(F.col("vec_id").isin(*queries))
+    started, visits, index = vector_search.shard_visits(vectors, asked, 10, 1.0, 100, 1000)
+    blocks = asked.count()
+    assert visits.count() < 0.3 * min(blocks, 41) * index.count()
+    got = {}
+    for r in vector_search.nearest_neighbours(vectors, asked, 10, shard_rows=100).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    assert got == nearest(rows, queries, 10)

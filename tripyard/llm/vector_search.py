@@ -1,9 +1,11 @@
 """Nearest neighbours by vantage-point trees.
 
-Vectors are dealt into shards of bounded size.  Each shard gets a tree: at every node the
-vectors are split by their distance to a vantage point.  A query skips a branch if the
-triangle inequality says that nothing in it can be near enough; a relaxation factor below one
-skips more and may miss some neighbours, one restores exact search.
+Every vector belongs to the cell of the pivot nearest to it, and cells are dealt into shards of
+bounded size.  Each shard gets a tree: at every node the vectors are split by their distance to
+a vantage point.  A query first searches a shard of its own cell.  With the reach that this
+gives, it skips a cell, and in other trees a branch, if the triangle inequality says that
+nothing in it can be near enough; a relaxation factor below one skips more and may miss some
+neighbours, one restores exact search.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ from tripyard.llm.tables import read_table, stored
 SHARD_ROWS = 4096
 QUERY_ROWS = 1024
 LEAF_ROWS = 64
+#: Most cells of an index, however large the table.
+CELLS = 1024
 FACTOR = 1.0
 
 
@@ -36,6 +41,45 @@ def distances(points: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(points - query).sum(axis=-1))
 
 
+class Pivots:
+    """Up to ``count`` vectors of ``sample`` that stand far apart, each the middle of a cell.
+
+    Distances to them use as many components as most vectors have; shorter vectors are filled
+    with zeros.  That can only bring vectors nearer, so a bound from these distances holds.
+    """
+
+    def __init__(self, sample: list, count: int):
+        self.width = int(np.median([len(v) for v in sample])) if sample else 0
+        points = self.resized(sample)
+        chosen: list[int] = []
+        away = np.full(len(points), np.inf)
+        while len(chosen) < min(count, len(points)) and away.max() > 0:
+            chosen.append(int(away.argmax()))
+            away = np.minimum(away, distances(points, points[chosen[-1]]))
+        self.points = points[chosen]
+
+    def resized(self, vectors) -> np.ndarray:
+        points = np.zeros((len(vectors), self.width))
+        for point, vector in zip(points, vectors):
+            part = vector[:self.width]
+            point[:len(part)] = part
+        return points
+
+    def cells(self, vectors) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each vector and its distance to the pivot."""
+        if not len(self.points):
+            return np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+        points = self.resized(vectors)
+        nearest = (np.square(self.points).sum(axis=1) - 2 * points @ self.points.T).argmin(axis=1)
+        return nearest.astype(np.int32), distances(points, self.points[nearest])
+
+    def within(self, vectors, reach: np.ndarray, cell: int, low: float, high: float) -> np.ndarray:
+        """Whether something ``low`` to ``high`` away from the pivot of ``cell`` can be in reach."""
+        away = distances(self.resized(vectors), self.points[cell])
+        # A little slack, as distances are rounded.
+        return ~(np.maximum(low - away, away - high) > reach + 1e-9 * (1 + away))
+
+
 class VantageTree:
     """Tree over the distinct vectors of a shard.
 
@@ -65,10 +109,12 @@ class VantageTree:
         parts = [(away[part[0]], away[part[-1]], self._node(rows[part])) for part in (order[:half], order[half:])]
         return int(rows[0]), parts
 
-    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> list[list[tuple]]:
-        """For each query its ``k`` nearest as (distance, id), without the query's own id."""
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float,
+                reach: np.ndarray) -> list[list[tuple]]:
+        """For each query its ``k`` nearest up to ``reach`` away as (distance, id), without the
+        query's own id."""
         found: list[list[tuple]] = [[] for _ in queries]
-        reach = np.full(len(queries), np.inf)
+        reach = reach.copy()
         seen = np.full(len(queries), -1)
 
         def look(leaf: np.ndarray, active: np.ndarray) -> None:
@@ -109,32 +155,72 @@ class VantageTree:
                 if near.any():
                     search(part, active[near])
 
-        everyone = np.arange(len(queries))
         if len(self.points) and len(queries):
-            descend(self.root, everyone)
-            search(self.root, everyone)
+            unbounded = np.flatnonzero(np.isinf(reach))
+            if len(unbounded):
+                descend(self.root, unbounded)
+            search(self.root, np.arange(len(queries)))
         return found
 
 
-def build_index(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """One tree per shard (shard, tree) over all usable rows of ``vectors`` (vec_id, embedding)."""
-    vectors = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    shards = vectors.count() // shard_rows + 1
+def search_shard(tree: bytes | None, ids: np.ndarray, vectors: list, reach: np.ndarray, k: int,
+                 factor: float) -> list[list[tuple]]:
+    """What each query finds in one shard; vectors of another length than the query's are no
+    neighbours, so each length has its tree."""
+    found: list[list[tuple]] = [[] for _ in vectors]
+    sizes = np.array([len(v) for v in vectors])
+    for size, parts in (pickle.loads(tree) if tree else {}).items():
+        rows = np.flatnonzero(sizes == size)
+        if len(rows):
+            near = VantageTree(**parts).nearest(ids[rows], np.stack([vectors[r] for r in rows]), k, factor, reach[rows])
+            for row, pairs in zip(rows, near):
+                found[row] = pairs
+    return found
+
+
+def usable_rows(vectors: DataFrame) -> DataFrame:
+    return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
+        F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+
+
+def choose_pivots(vectors: DataFrame, count: int) -> Pivots:
+    """Pivots from four times ``count`` different vectors, those with the smallest hashes."""
+    hashed = vectors.select(F.xxhash64("embedding").alias("hash"), "embedding")
+    drawn = hashed.select("hash").distinct().orderBy("hash").limit(4 * count)
+    sample = hashed.join(F.broadcast(drawn), "hash").groupBy("hash").agg(F.min("embedding").alias("embedding"))
+    return Pivots([np.array(r.embedding) for r in sample.orderBy("hash").collect()], count)
 
+
+def dealt(vectors: DataFrame, pivots: Pivots, rows: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """``vectors`` with their cell, distance to its pivot (away) and part of the cell, and one row
+    per cell with the number of its parts.  Parts have about ``rows`` rows at most."""
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cell, away = pivots.cells(batch["embedding"])
+            yield batch.assign(cell=cell, away=away)
+
+    placed = stored(vectors.mapInPandas(
+        place, f"vec_id {vectors.schema['vec_id'].dataType.simpleString()}, embedding array<double>, cell int, away double"), name)
+    cells = stored(placed.groupBy("cell").agg(
+        F.expr(f"count(*) div {rows} + 1").alias("parts"), F.min("away").alias("low"), F.max("away").alias("high")),
+        f"{name}_cells")
+    # The row number keeps parts even where ids repeat.  There are at most as many cells as pivots.
+    part = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.col("parts"))
+    numbered = placed.join(F.broadcast(cells.select("cell", "parts")), "cell").withColumn("part", part).drop("parts")
+    return numbered, cells
+
+
+def build_index(vectors: DataFrame, k: int) -> DataFrame:
+    """One tree per shard (cell, part, tree) over ``vectors`` that are dealt to shards."""
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        # Vectors of another length than most are no neighbours; each length has its tree.
         size = rows["embedding"].map(len)
         trees = {
-            int(n): vars(VantageTree.build(
-                part["vec_id"].to_numpy(), np.stack(part["embedding"]).astype(np.float64), k + 1))
+            int(n): vars(VantageTree.build(part["vec_id"].to_numpy(), np.stack(part["embedding"]), k + 1))
             for n, part in rows.groupby(size)}
-        return pd.DataFrame({"shard": [key[0]], "tree": [pickle.dumps(trees)]})
+        return pd.DataFrame({"cell": [key[0]], "part": [key[1]], "tree": [pickle.dumps(trees)]})
 
-    # The row number keeps the shards even where ids repeat.
-    shard = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(shards))
-    return stored(
-        vectors.withColumn("shard", shard).groupBy("shard").applyInPandas(build, "shard long, tree binary"),
-        "vector_index")
+    return stored(vectors.select("cell", "part", "vec_id", "embedding").groupBy("cell", "part").applyInPandas(
+        build, "cell int, part long, tree binary"), "vector_index")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, factor: float = FACTOR,
@@ -144,43 +230,91 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, fact
     several rows is one neighbour, as far away as the nearest of them.
 
     A query's own id is no neighbour.  Vectors that are null, empty or zero or hold null or
-    non-finite components take no part.  Queries meet each shard in blocks, so that neither
-    grows with the data.
+    non-finite components take no part.  Queries of one cell meet shards in blocks, so that
+    neither grows with the data.
     """
-    index = build_index(vectors, k, shard_rows)
-    asked = queries.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    blocks = asked.count() // query_rows + 1
-    block = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(blocks))
-    packed = stored(
-        asked.withColumn("block", block).groupBy("block").agg(
-            F.collect_list(F.struct("vec_id", "embedding")).alias("queries")), "query_blocks")
-    shards = index.agg(F.collect_list("shard")).first()[0]
-    met = packed.select("queries", F.explode(F.lit(shards) if shards else F.array().cast("array<long>")).alias("shard"))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for tree, asked in zip(batch["tree"], batch["queries"]):
-                rows, trees = [], {n: VantageTree(**parts) for n, parts in pickle.loads(tree).items()}
-                by_size: dict[int, list] = {}
-                for q in asked:
-                    by_size.setdefault(len(q["embedding"]), []).append(q)
-                for size, part in by_size.items():
-                    if size in trees:
-                        ids = np.array([q["vec_id"] for q in part])
-                        points = np.array([q["embedding"] for q in part], np.float64)
-                        found = trees[size].nearest(ids, points, k, factor)
-                        rows += [(q, i, d) for q, near in zip(ids, found) for d, i in near]
-                yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
-
     best = W.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        met.join(index, "shard").select("tree", "queries")
-        .mapInPandas(search, "query_id long, vec_id long, score double")
+        found_neighbours(*shard_visits(vectors, queries, k, factor, shard_rows, query_rows), k, factor)
         .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score"))
 
 
+def shard_visits(vectors: DataFrame, queries: DataFrame, k: int, factor: float, shard_rows: int,
+                 query_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What queries find in a shard of their own cell (query_id, vec_id, score), the blocks of
+    queries with the other shards they must visit (ids, vectors, reach, cell, part), and the index.
+    """
+    vectors = usable_rows(vectors)
+    pivots = choose_pivots(vectors, min(CELLS, vectors.count() // shard_rows + 1))
+    shards, cells = dealt(vectors, pivots, shard_rows, "indexed_vectors")
+    index = build_index(shards, k)
+    asked, _ = dealt(usable_rows(queries), pivots, query_rows, "asked_vectors")
+    own = F.struct("vec_id", "embedding")
+    blocks = (
+        asked.groupBy("cell", F.col("part").alias("block")).agg(F.collect_list(own).alias("asked"))
+        .join(F.broadcast(cells.select("cell", "parts")), "cell", "left")
+        .select("cell", F.pmod("block", "parts").alias("part"), F.col("asked.vec_id").alias("ids"),
+                F.col("asked.embedding").alias("vectors")))
+    bounds = [(r.cell, r.low, r.high, r.parts) for r in cells.collect()]
+    id_type = vectors.schema["vec_id"].dataType.simpleString()
+    schema = (f"ids array<{id_type}>, vectors array<array<double>>, cell int, part long, reach array<double>, "
+              f"found array<struct<query_id: {id_type}, vec_id: {id_type}, score: double>>, cells array<int>")
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one = batch.slice(row, 1)
+                ids, points = np.array(one["ids"][0].as_py()), unpacked(one["vectors"][0])
+                home = one["cell"][0].as_py()
+                near = search_shard(one["tree"][0].as_py(), ids, points, np.full(len(ids), np.inf), k, factor)
+                reach = np.array([pairs[-1][0] if len(pairs) == k else np.inf for pairs in near])
+                found = [{"query_id": q, "vec_id": i, "score": d} for q, pairs in zip(ids.tolist(), near) for d, i in pairs]
+                # A cell of one part has been searched whole.
+                ahead = [cell for cell, low, high, parts in bounds if (cell != home or parts > 1)
+                         and pivots.within(points, factor * reach, cell, low, high).any()]
+                score = pa.struct([("query_id", one["ids"].type.value_type), ("vec_id", one["ids"].type.value_type),
+                                   ("score", pa.float64())])
+                yield pa.RecordBatch.from_arrays(
+                    [one["ids"], one["vectors"], one["cell"], one["part"], pa.array([reach.tolist()], pa.list_(pa.float64())),
+                     pa.array([found], pa.list_(score)), pa.array([ahead], pa.list_(pa.int32()))],
+                    names=["ids", "vectors", "cell", "part", "reach", "found", "cells"])
+
+    started = stored(blocks.join(index, ["cell", "part"], "left").select("ids", "vectors", "cell", "part", "tree")
+                     .mapInArrow(start, schema), "own_cells")
+    visits = (
+        started.select("ids", "vectors", "reach", F.col("cell").alias("home"), F.col("part").alias("home_part"),
+                       F.explode("cells").alias("cell"))
+        .join(F.broadcast(cells), "cell")
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+        .where(~((F.col("cell") == F.col("home")) & F.col("part").eqNullSafe(F.col("home_part"))))
+        .select("ids", "vectors", "reach", "cell", "part"))
+    return started.select(F.inline("found")), visits, index
+
+
+def unpacked(vectors: pa.ListScalar) -> list[np.ndarray]:
+    """The vectors of a block as arrays."""
+    return [v.values.to_numpy(zero_copy_only=False) for v in vectors.values]
+
+
+def found_neighbours(started: DataFrame, visits: DataFrame, index: DataFrame, k: int, factor: float) -> DataFrame:
+    """``started`` and what the queries find on their ``visits`` to other shards."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, points = np.array(batch["ids"][row].as_py()), unpacked(batch["vectors"][row])
+                near = search_shard(batch["tree"][row].as_py(), ids, points, np.array(batch["reach"][row].as_py()), k, factor)
+                pairs = [(q, i, d) for q, pairs in zip(ids.tolist(), near) for d, i in pairs]
+                kind = batch["ids"].type.value_type
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([p[n] for p in pairs], t) for n, t in enumerate((kind, kind, pa.float64()))],
+                    names=["query_id", "vec_id", "score"])
+
+    return started.unionByName(
+        visits.join(index, ["cell", "part"]).select("ids", "vectors", "reach", "tree").mapInArrow(search, started.schema))
+
+
 def nearest_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ten nearest vectors of every hundredth vector."""
     vectors = read_table(spark, folder, "embeddings")
