@@ -163,19 +163,27 @@ class VantageTree:
         return found
 
 
-def search_shard(tree: bytes | None, ids: np.ndarray, vectors: list, reach: np.ndarray, k: int,
-                 factor: float) -> list[list[tuple]]:
-    """What each query finds in one shard; vectors of another length than the query's are no
-    neighbours, so each length has its tree."""
-    found: list[list[tuple]] = [[] for _ in vectors]
-    sizes = np.array([len(v) for v in vectors])
-    for size, parts in (pickle.loads(tree) if tree else {}).items():
-        rows = np.flatnonzero(sizes == size)
-        if len(rows):
-            near = VantageTree(**parts).nearest(ids[rows], np.stack([vectors[r] for r in rows]), k, factor, reach[rows])
-            for row, pairs in zip(rows, near):
-                found[row] = pairs
-    return found
+class ShardSearch:
+    """Searches packed shards; one that comes several times in a row is unpacked once."""
+
+    def __init__(self, k: int, factor: float):
+        self.k, self.factor, self.packed, self.trees = k, factor, None, {}
+
+    def __call__(self, packed: bytes | None, ids: np.ndarray, vectors: list, reach: np.ndarray) -> list[list[tuple]]:
+        """What each query finds in a shard; vectors of another length than the query's are no
+        neighbours, so each length has its tree."""
+        if packed != self.packed:
+            trees = pickle.loads(packed) if packed else {}
+            self.packed, self.trees = packed, {size: VantageTree(**parts) for size, parts in trees.items()}
+        found: list[list[tuple]] = [[] for _ in vectors]
+        sizes = np.array([len(v) for v in vectors])
+        for size, tree in self.trees.items():
+            rows = np.flatnonzero(sizes == size)
+            if len(rows):
+                near = tree.nearest(ids[rows], np.stack([vectors[r] for r in rows]), self.k, self.factor, reach[rows])
+                for row, pairs in zip(rows, near):
+                    found[row] = pairs
+        return found
 
 
 def usable_rows(vectors: DataFrame) -> DataFrame:
@@ -263,12 +271,13 @@ def shard_visits(vectors: DataFrame, queries: DataFrame, k: int, factor: float,
               f"found array<struct<query_id: {id_type}, vec_id: {id_type}, score: double>>, cells array<int>")
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = ShardSearch(k, factor)
         for batch in batches:
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1)
                 ids, points = np.array(one["ids"][0].as_py()), unpacked(one["vectors"][0])
                 home = one["cell"][0].as_py()
-                near = search_shard(one["tree"][0].as_py(), ids, points, np.full(len(ids), np.inf), k, factor)
+                near = search(one["tree"][0].as_py(), ids, points, np.full(len(ids), np.inf))
                 reach = np.array([pairs[-1][0] if len(pairs) == k else np.inf for pairs in near])
                 found = [{"query_id": q, "vec_id": i, "score": d} for q, pairs in zip(ids.tolist(), near) for d, i in pairs]
                 # A cell of one part has been searched whole.
@@ -300,11 +309,12 @@ def unpacked(vectors: pa.ListScalar) -> list[np.ndarray]:
 
 def found_neighbours(started: DataFrame, visits: DataFrame, index: DataFrame, k: int, factor: float) -> DataFrame:
     """``started`` and what the queries find on their ``visits`` to other shards."""
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = ShardSearch(k, factor)
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, points = np.array(batch["ids"][row].as_py()), unpacked(batch["vectors"][row])
-                near = search_shard(batch["tree"][row].as_py(), ids, points, np.array(batch["reach"][row].as_py()), k, factor)
+                near = search(batch["tree"][row].as_py(), ids, points, np.array(batch["reach"][row].as_py()))
                 pairs = [(q, i, d) for q, pairs in zip(ids.tolist(), near) for d, i in pairs]
                 kind = batch["ids"].type.value_type
                 yield pa.RecordBatch.from_arrays(
@@ -312,7 +322,7 @@ def found_neighbours(started: DataFrame, visits: DataFrame, index: DataFrame, k:
                     names=["query_id", "vec_id", "score"])
 
     return started.unionByName(
-        visits.join(index, ["cell", "part"]).select("ids", "vectors", "reach", "tree").mapInArrow(search, started.schema))
+        visits.join(index, ["cell", "part"]).select("ids", "vectors", "reach", "tree").mapInArrow(visit, started.schema))
 
 
 def nearest_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
