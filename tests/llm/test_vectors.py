@@ -1,5 +1,7 @@
 """Hard negatives and whitening, against direct computations over all rows."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,21 @@ def test_hard_negatives_equal_brute_force(spark, shard_rows):
     assert sorted(map(tuple, found.collect())) == brute_negatives(rows, anchors)
 
 
+def test_anchors_are_not_broadcast(spark, monkeypatch, capsys):
+    """They are sent to every shard, so that a broadcast would hold them as often as there are shards."""
+    met = []
+    meet = hard_negatives._meet
+    monkeypatch.setattr(hard_negatives, "_meet", lambda *args: met.append(meet(*args)) or met[-1])
+    rows = spark.createDataFrame([(i, i % 2, [i % 7, i % 5]) for i in range(60)], VECTORS)
+    hard_negatives.mine_hard_negatives(rows, rows.where("vec_id < 30"), shard_rows=10)
+    assert len(met) == 2
+    for frame in met:
+        capsys.readouterr()
+        frame.explain("formatted")
+        for columns in re.findall(r"BroadcastExchange\s+Input \[\d+\]: \[(.*)\]", capsys.readouterr().out):
+            assert "data" not in columns and "anchors" not in columns
+
+
 def test_hard_negatives_of_odd_rows(spark):
     rows = [(1, 1, [3, 4]), (2, 1, [3, 4]), (3, 2, [2, 3]), (4, None, [2, 3]), (None, 2, [2, 3]), (5, 2, None)]
     table = spark.createDataFrame(rows, VECTORS).withColumn("score", F.lit("extra"))

@@ -23,6 +23,10 @@ from tripyard.llm.tables import read_table, stored
 from tripyard.llm.vectors import all_finite, of_usual_length, whole_numbers
 
 SHARD_ROWS = 4096
+#: Larger tables have this many shards, each with more rows, as every shard is sent all anchors ...
+SHARDS = 64
+#: ... until a shard has this many components, a few hundred MB in its task.
+SHARD_COMPONENTS = 1 << 23
 #: Components are at most so large, so that products of vectors of 4,096 components fit a long.
 LARGEST = 1 << 25
 #: Rows read from each list at first; the step then doubles.
@@ -40,9 +44,11 @@ class Shard:
 
     @classmethod
     def build(cls, rows: pd.DataFrame) -> Shard:
-        vectors = np.stack(rows["vector"]).astype(np.int64)
-        return cls(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), vectors,
-                   np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32))
+        return cls.of(**_arrays(rows))
+
+    @classmethod
+    def of(cls, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> Shard:
+        return cls(ids, labels, vectors.astype(np.int64), np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32))
 
     def search(self, anchor: np.ndarray, allowed: np.ndarray, windows: list[tuple[int, int]], k: int) -> list[list[tuple[int, int]]]:
         """For each window (lowest and highest score) the ``k`` best of the ``allowed`` rows in it, as
@@ -80,7 +86,14 @@ class Shard:
         return found
 
 
-def _packed(rows: DataFrame, size: int, make, name: str) -> DataFrame:
+def _arrays(rows: pd.DataFrame) -> dict:
+    """Rows as arrays, with vectors in the smallest type that holds their components."""
+    vectors = np.stack(rows["vector"])
+    least = np.min_scalar_type(-int(np.abs(vectors).max(initial=0)) - 1)
+    return {"ids": rows["vec_id"].to_numpy(), "labels": rows["label"].to_numpy(), "vectors": vectors.astype(least)}
+
+
+def _packed(rows: DataFrame, size: int, name: str) -> DataFrame:
     """``rows`` in packs of about ``size`` with neighbouring labels: pack, low and high (labels), data."""
     packs = rows.count() // size + 1
 
@@ -88,24 +101,41 @@ def _packed(rows: DataFrame, size: int, make, name: str) -> DataFrame:
         parts = [b for b in batches if len(b)]
         if parts:
             part = pd.concat(parts, ignore_index=True)
+            data = _arrays(part)
+            if "scores" in part:
+                data["scores"] = [scores.tolist() for scores in part["scores"]]
             yield pd.DataFrame({
                 "pack": [TaskContext.get().partitionId()], "low": [part["label"].min()], "high": [part["label"].max()],
-                "data": [pickle.dumps(make(part))]})
+                "data": [pickle.dumps(data)]})
 
     dealt = rows.repartitionByRange(packs, "label", F.xxhash64("vec_id"), "vec_id")
-    return stored(dealt.mapInPandas(pack, "pack long, low long, high long, data binary"), name)
+    return stored(dealt.mapInPandas(pack, "pack int, low long, high long, data binary"), name)
 
 
 def _meet(blocks: DataFrame, shards: DataFrame, same_label: bool) -> DataFrame:
-    """Data of each block of anchors with that of each shard that can hold candidates for it."""
+    """Each shard, followed in its partition by the blocks of anchors that it can hold candidates for.
+
+    Only the shards' numbers and labels are broadcast; anchors go straight to the shards' tasks.
+    """
     last = shards.agg(F.max("pack")).first()[0]
-    ends = shards.select("pack", F.col("low").alias("from"), F.col("high").alias("to"))
+    ends = F.broadcast(shards.select("pack", F.col("low").alias("from"), F.col("high").alias("to")))
     one = (F.col("low") == F.col("high")) & (F.col("from") == F.col("to")) & (F.col("low") == F.col("from"))
     useful = (F.col("from") <= F.col("high")) & (F.col("to") >= F.col("low")) if same_label else ~one
-    asked = blocks.select(F.col("data").alias("anchors"), "low", "high", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.lit(last or 0).cast("long"))).alias("pack"))
-    return asked.join(ends, "pack").where(useful).select("pack", "anchors").join(
-        shards.select("pack", "data"), "pack").select("anchors", "data")
+    visits = blocks.drop("pack").join(ends, useful).select("pack", F.lit(True).alias("anchors"), "data")
+    return (shards.select("pack", F.lit(False).alias("anchors"), "data").unionByName(visits)
+            .repartitionById((last or 0) + 1, "pack").sortWithinPartitions("pack", "anchors"))
+
+
+def _visits(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[Shard, dict]]:
+    """Each block of anchors with the shard that it follows, which is unpacked once."""
+    packed, shard = None, None
+    for batch in batches:
+        for anchors, data in zip(batch["anchors"], batch["data"]):
+            if not anchors:
+                packed, shard = data, None
+                continue
+            shard = shard or Shard.of(**pickle.loads(packed))
+            yield shard, pickle.loads(data)
 
 
 def mine_hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 3,
@@ -124,48 +154,46 @@ def mine_hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5,
         part = part.select("vec_id", "label", "vector").dropna()
         return part.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("row")).select("vec_id", "row.*")
 
-    shards = _packed(stored(single(rows), "candidates"), shard_rows, lambda part: vars(Shard.build(part)), "shards")
+    candidates = stored(single(rows), "candidates")
+    width = candidates.select(F.size("vector")).first()
+    most = SHARD_COMPONENTS // max(1, width[0] if width else 1)
+    shards = _packed(candidates, max(shard_rows, min(candidates.count() // SHARDS, most)), "shards")
     asked = stored(single(anchors), "anchors")
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         any_score = [(-(1 << 63), (1 << 63) - 1)]
-        for batch in batches:
-            for packed, data in zip(batch["anchors"], batch["data"]):
-                shard, out = Shard(**pickle.loads(data)), []
-                for a in pickle.loads(packed):
-                    allowed = (shard.labels == a["label"]) & (shard.ids != a["vec_id"])
-                    if allowed.any():
-                        best = shard.search(a["vector"], allowed, any_score, positives)[0]
-                        out += [(a["vec_id"], i, s) for s, i in best]
-                yield pd.DataFrame(out, columns=["anchor_id", "positive_id", "positive_score"])
-
-    def records(part: pd.DataFrame) -> list[dict]:
-        return [r | {"vector": np.asarray(r["vector"], np.int64)} for r in part.to_dict("records")]
+        for shard, block in _visits(batches):
+            out = []
+            for anchor, label, vector in zip(block["ids"], block["labels"], block["vectors"].astype(np.int64)):
+                allowed = (shard.labels == label) & (shard.ids != anchor)
+                if allowed.any():
+                    out += [(anchor, i, s) for s, i in shard.search(vector, allowed, any_score, positives)[0]]
+            yield pd.DataFrame(out, columns=["anchor_id", "positive_id", "positive_score"])
 
     order = W.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     pairs = stored(
-        _meet(_packed(asked, shard_rows, records, "anchor_blocks"), shards, True)
+        _meet(_packed(asked, shard_rows, "anchor_blocks"), shards, True)
         .mapInPandas(nearest, "anchor_id long, positive_id long, positive_score long")
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives).drop("place"), "positives")
 
     def in_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for packed, data in zip(batch["anchors"], batch["data"]):
-                shard, out = Shard(**pickle.loads(data)), []
-                for a in pickle.loads(packed):
-                    # A score s is inside if low * positive <= 100 * s <= high * positive.
-                    windows = {int(p): (-(-low * int(p) // 100), high * int(p) // 100) for p in a["scores"]}
-                    windows = {p: w for p, w in windows.items() if w[0] <= w[1]}
-                    if windows:
-                        found = shard.search(a["vector"], shard.labels != a["label"], list(windows.values()), negatives)
-                        out += [(a["vec_id"], p, i, s) for p, best in zip(windows, found) for s, i in best]
-                yield pd.DataFrame(out, columns=["anchor_id", "positive_score", "negative_id", "negative_score"])
+        for shard, block in _visits(batches):
+            out = []
+            for anchor, label, vector, scores in zip(
+                    block["ids"], block["labels"], block["vectors"].astype(np.int64), block["scores"]):
+                # A score s is inside if low * positive <= 100 * s <= high * positive.
+                windows = {p: (-(-low * p // 100), high * p // 100) for p in scores}
+                windows = {p: w for p, w in windows.items() if w[0] <= w[1]}
+                if windows:
+                    found = shard.search(vector, shard.labels != label, list(windows.values()), negatives)
+                    out += [(anchor, p, i, s) for p, best in zip(windows, found) for s, i in best]
+            yield pd.DataFrame(out, columns=["anchor_id", "positive_score", "negative_id", "negative_score"])
 
     scores = pairs.groupBy("anchor_id").agg(F.collect_set("positive_score").alias("scores"))
     with_scores = stored(asked.join(scores.withColumnRenamed("anchor_id", "vec_id"), "vec_id"), "anchors_with_scores")
     order = W.partitionBy("anchor_id", "positive_score").orderBy(F.desc("negative_score"), "negative_id")
     chosen = (
-        _meet(_packed(with_scores, shard_rows, records, "anchor_blocks"), shards, False)
+        _meet(_packed(with_scores, shard_rows, "anchor_blocks"), shards, False)
         .mapInPandas(in_windows, "anchor_id long, positive_score long, negative_id long, negative_score long")
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives))
     return pairs.join(chosen, ["anchor_id", "positive_score"]).select(
