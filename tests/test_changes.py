@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck, rows_equal
+from tripyard.operators import layout
 from tripyard.plans import refresh
 from tripyard.plans.warehouse import MART_COLUMNS, Warehouse, write_fact_table
 from tripyard.schemas import FACT_COLUMNS
@@ -64,3 +65,20 @@ def test_marts_read_only_the_months_that_changed(spark, small_root):
     write_fact_table(spark, w.fact_trips().where("day(pickup_datetime) = 1"))
     part = {(r.year, r.month, r.service_type): r for r in refresh.publish_marts(spark, w, ["2020-02-01"]).collect()}
     assert {(y, m) for (y, m, s), r in full.items() if part.get((y, m, s)) != r} == {(2020, 2)}
+
+
+def test_labels_are_added_where_trips_lie(spark, small_root):
+    """No shuffle of the trips for their names."""
+    w = Warehouse(spark, small_root)
+    wide = refresh.dashboard_trips(w, write_fact_table(spark, w.fact_trips()))
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_columns_that_follow_from_others_are_not_moved(spark, small_root, monkeypatch):
+    moved, cluster = [], layout.cluster
+    monkeypatch.setattr(layout, "cluster", lambda df, *args: moved.append(df.columns) or cluster(df, *args))
+    fact = Warehouse(spark, small_root).fact_trips()
+    table = write_fact_table(spark, fact)
+    assert len(moved) == 1 and not set(moved[0]) & {"trip_id", "trip_duration", "trip_type_description"}
+    rows_equal(table.select(*FACT_COLUMNS).collect(), [tuple(r) for r in fact.collect()])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from tripyard.functions.measures import month_start
 from tripyard.session import list_dirs
 
 
+#: Compression of stored tables: ids and other texts of digits take half the space that they do in Parquet's usual one.
+COMPRESSION = "zstd"
+
+
 def add_time_partition(df: DataFrame, ts: str, grain: str = "month",
                        name: str | None = None) -> tuple[DataFrame, str]:
     """Add the date partition column for ``ts``: the first day of its month or its date."""
@@ -59,7 +65,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
 def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str,
                   partition_by: list[str] | None = None,
                   cluster_by: list[str] | None = None,
-                  observe: tuple[Observation, list[Column]] | None = None) -> DataFrame:
+                  observe: tuple[Observation, list[Column]] | None = None,
+                  finish: Callable[[DataFrame], DataFrame] | None = None, dealt: bool = False) -> DataFrame:
     """Replace catalog table ``name`` with ``df``, stored at the fresh folder ``path``.
 
     The new data is written in full to its own folder; only then is the old definition
@@ -68,20 +75,25 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str,
     tables have no atomic replace).  Nothing is deleted: the earlier version's folder is
     left to the storage's retention rules.
 
-    ``observe`` counts metrics while the rows are written.
+    ``observe`` counts metrics while the rows are written.  ``finish`` adds columns that follow
+    from others after the rows are dealt out, so that they are not moved.  With ``dealt`` the rows
+    come from a table with the same layout and are only sorted where they lie.
     """
-    out = cluster(df, partition_by or [], cluster_by or [])
+    keys = [*(partition_by or []), *(cluster_by or [])]
+    out = df.sortWithinPartitions(*keys) if dealt else cluster(df, partition_by or [], cluster_by or [])
+    if finish:
+        out = finish(out)
     if observe:
         # After the rows are dealt out: a sample taken for that, or a repeated stage, counts nothing twice.
         out = out.observe(observe[0], *observe[1])
-    writer = out.write.format("parquet")
+    writer = out.write.format("parquet").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if partition_by and not list_dirs(spark, path):
         # Without rows there are no partition folders to take the columns from.
-        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+        spark.catalog.createTable(name, path=path, source="parquet", schema=out.schema)
     else:
         spark.catalog.createTable(name, path=path, source="parquet")
     if partition_by and list_dirs(spark, path):

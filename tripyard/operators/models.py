@@ -26,19 +26,32 @@ FACT_TIE_BREAK = [
 ]
 
 
-def fact_trips(trips_union: DataFrame) -> DataFrame:
-    """One row per trip key over both services, with the surrogate ``trip_id``, whole
-    minute ``trip_duration`` and the code descriptions (24 columns)."""
-    kept = deduplicate(trips_union, TRIP_KEY, FACT_TIE_BREAK)
-    out = (
-        kept.withColumn("trip_id", surrogate_key(kept, TRIP_KEY))
-        .withColumn("payment_type_id", F.col("payment_type"))
+#: Fact columns that follow from the others.
+DERIVED_COLUMNS = ["trip_id", "trip_duration", "trip_type_description", "store_and_fwd_description"]
+
+
+def with_derived(trips: DataFrame) -> DataFrame:
+    """Fact rows without their ``DERIVED_COLUMNS``, completed; other columns follow at the end.
+
+    Tables of the fact are dealt out and sorted without these columns, which would be half of
+    what is moved.
+    """
+    others = [c for c in trips.columns if c not in FACT_COLUMNS]
+    return (
+        trips.withColumn("trip_id", surrogate_key(trips, TRIP_KEY))
         .withColumn("trip_duration", duration_minutes("pickup_datetime", "dropoff_datetime"))
         .withColumn("trip_type_description", trip_type_description("trip_type"))
         .withColumn("store_and_fwd_description",
                     store_and_fwd_description("store_and_fwd_flag"))
+        .select(*FACT_COLUMNS, *others)
     )
-    return out.select(*FACT_COLUMNS)
+
+
+def fact_trips(trips_union: DataFrame) -> DataFrame:
+    """One row per trip key over both services, with the surrogate ``trip_id``, whole
+    minute ``trip_duration`` and the code descriptions (24 columns)."""
+    kept = deduplicate(trips_union, TRIP_KEY, FACT_TIE_BREAK)
+    return with_derived(kept.withColumn("payment_type_id", F.col("payment_type"))).select(*FACT_COLUMNS)
 
 
 def dim_vendor(trips_union: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tripyard.functions.measures import month_start
 from tripyard.operators import models
 from tripyard.operators.aggregates import ZONE_ATTRIBUTES
 from tripyard.operators.changes import by_delivery, by_withdrawal
-from tripyard.operators.layout import cluster, publish_table
+from tripyard.operators.layout import COMPRESSION, cluster, publish_table
 from tripyard.operators.partials import month_revenue, trip_partials, zones_stats
 from tripyard.plans.warehouse import (
     DIM_PAYMENT_TYPE_SQL,
@@ -61,7 +61,7 @@ def replace_months(spark: SparkSession, name: str, rows: DataFrame, months: list
     rows loses its partition.
     """
     path = fresh_dir(spark, name)
-    cluster(rows, ["pickup_month"], list(cluster_by)).write.partitionBy("pickup_month").parquet(path)
+    cluster(rows, ["pickup_month"], list(cluster_by)).write.partitionBy("pickup_month").parquet(path, compression=COMPRESSION)
     written = set(list_dirs(spark, path))
     for m in months:
         part = f"PARTITION (pickup_month = DATE'{m}')"
@@ -183,10 +183,10 @@ WIDE_TABLE = "dashboard_trips"
 def dashboard_trips(w: Warehouse, fact: DataFrame) -> DataFrame:
     """Fact rows with the names behind their codes and zones; unknown codes get nulls.
 
-    The lookups are small, so the planner sends them to the trips.
+    The lookups are small, so the planner sends them to the trips; of the seven rate codes it does
+    not know the size.
     """
-    rates = w.dim_rate_code().select(
-        "rate_code_id", F.col("rate_code_description"), F.col("rate_code_group"))
+    rates = F.broadcast(w.dim_rate_code().select("rate_code_id", "rate_code_description", "rate_code_group"))
     out = (fact.withColumn("vendor_name", vendor_name("vendor_id"))
            .join(rates, "rate_code_id", "left").join(w.dim_payment_type(), "payment_type_id", "left"))
     for end in ("pickup", "dropoff"):
@@ -212,7 +212,7 @@ def dashboard_tables_job(spark: SparkSession, root: str, month: str = "2020-12")
     w = Warehouse(spark, root)
     fact = write_fact_table(spark, delivered(w, file_month() != month).fact_trips())
     publish_table(spark, dashboard_trips(w, fact), WIDE_TABLE, fresh_dir(spark, WIDE_TABLE), ["pickup_month"],
-                  ["service_type", "payment_type_id"])
+                  ["service_type", "payment_type_id"], dealt=True)
     refresh_dashboard_trips(spark, w, delivered(w, file_month() == month).trips_union())
     return spark.table(WIDE_TABLE).select(*FACT_COLUMNS, *WIDE_LABELS)
 

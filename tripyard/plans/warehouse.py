@@ -75,10 +75,11 @@ def write_fact_table(spark: SparkSession, fact: DataFrame, name: str = "fact_tri
     """Publish the fact partitioned by pickup month (clustered inside each month)."""
     with_month, month_col = add_time_partition(fact, "pickup_datetime", "month",
                                                "pickup_month")
-    return publish_table(spark, with_month, name, fresh_dir(spark, name),
+    return publish_table(spark, with_month.drop(*models.DERIVED_COLUMNS), name, fresh_dir(spark, name),
                          partition_by=[month_col],
                          cluster_by=cluster_by if cluster_by is not None
-                         else ["service_type", "payment_type_id"], observe=observe)
+                         else ["service_type", "payment_type_id"], observe=observe,
+                         finish=models.with_derived)
 
 
 def stage_yellow_job(spark: SparkSession, root: str) -> DataFrame:
