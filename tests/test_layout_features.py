@@ -53,3 +53,10 @@ def test_checks_counted_while_writing(spark, odd_root):
     names = ["not_null", "accepted_values", "no_negative_measures", "trip_duration"]
     told = told.where((F.col("table_name") == "fact_trips") & F.col("check_name").isin(names))
     assert [r.failures for r in told.collect()] == [7] * len(counts)  # taken as told, without a scan
+
+
+def test_trips_go_to_their_places_without_columns_that_follow_from_others(spark, small_root, monkeypatch):
+    moved = []
+    monkeypatch.setattr(layouts, "zorder", lambda df, *args: moved.append(df.columns) or zorder(df, *args))
+    table = layouts.write_zone_ordered_fact_job(spark, small_root)
+    assert len(moved) == 1 and "trip_id" not in moved[0] and "trip_id" in table.columns

@@ -46,8 +46,9 @@ def write_zone_ordered_fact_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace the fact as a table in which filters on the pickup zone, the dropoff zone or the pickup
     time each skip files; read it back."""
     stored = write_fact_table(spark, Warehouse(spark, root).fact_trips()).select(*FACT_COLUMNS)
-    ordered = zorder(stored, ["pickup_location_id", "dropoff_location_id", "pickup_datetime"])
-    return publish_table(spark, ordered, "fact_trips_by_zone", fresh_dir(spark, "fact_trips_by_zone"))
+    ordered = zorder(stored.drop(*models.DERIVED_COLUMNS), ["pickup_location_id", "dropoff_location_id", "pickup_datetime"])
+    return publish_table(spark, ordered, "fact_trips_by_zone", fresh_dir(spark, "fact_trips_by_zone"),
+                         finish=models.with_derived)
 
 
 def raw_layout(spark: SparkSession, raw: DataFrame, ts: str, layout: str,
