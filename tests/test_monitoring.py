@@ -103,3 +103,13 @@ def test_fares_without_trips_to_learn_from(spark):
     for past in (trips, trips.where("false")):
         priced = fares.with_prices(trips, fares.fit_fares(past)).select(fares.expected_fare().alias("fare")).collect()
         assert len(priced) == 3 and all(r.fare >= 0 for r in priced)
+
+
+def test_trips_of_a_release_are_dealt_out_once(spark, small_root, monkeypatch):
+    """By ranges of pickup time, in which they are deduplicated and stored."""
+    moved, cluster = [], releases.cluster
+    monkeypatch.setattr(releases, "cluster", lambda df, *args: moved.append(df.columns) or cluster(df, *args))
+    w, store = Warehouse(spark, small_root), releases.Releases(spark, "dealt_once_test")
+    store.publish(w)
+    assert len(moved) == 2 and not any("trip_id" in columns for columns in moved)
+    assert store.read("fact_trips").count() == w.fact_trips().count()

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.layout import cluster
+from tripyard.operators import models
+from tripyard.operators.layout import COMPRESSION, cluster
 from tripyard.plans.refresh import delivered, file_month
 from tripyard.plans.warehouse import FACT_TRIPS_SQL, MART_CLUSTERING, Warehouse, exact_sum_sql
+from tripyard.schemas import TRIP_KEY
 from tripyard.session import fresh_dir
 
 CLUSTERING = {"fact_trips": ["pickup_datetime"], **MART_CLUSTERING}
@@ -43,7 +45,9 @@ class Releases:
         If this fails before the end, readers keep the release they have.
         """
         number = self._next_number()
-        fact = self._add("fact_trips", number, w.fact_trips())
+        # The pickup time is part of a trip's key, so trips dealt out by it are deduplicated where they lie.
+        trips = w.trips_union().repartitionByRange("pickup_datetime", *[c for c in TRIP_KEY if c != "pickup_datetime"])
+        fact = self._add("fact_trips", number, models.fact_trips(trips), dealt=True)
         self._add("mart_month_revenue", number, w.mart_month_revenue(fact))
         self._add("mart_zones_stats", number, w.mart_zones_stats(fact))
         self._log(number)
@@ -70,10 +74,14 @@ class Releases:
         begun = self.spark.sql(f"SHOW PARTITIONS {table}").select(F.regexp_extract("partition", r"=(\d+)", 1).cast("int")).collect()
         return max((r[0] for r in begun), default=0) + 1
 
-    def _add(self, name: str, number: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as part ``number`` of a table; returns them as stored."""
+    def _add(self, name: str, number: int, rows: DataFrame, dealt: bool = False) -> DataFrame:
+        """Store ``rows`` as part ``number`` of a table; returns them as stored.
+
+        Rows that are ``dealt`` out by the table's order are only sorted where they lie.
+        """
         path, table = fresh_dir(self.spark, f"release_{name}"), f"{self.database}.all_{name}"
-        cluster(rows, [], CLUSTERING[name]).write.parquet(path)
+        out = rows.sortWithinPartitions(*CLUSTERING[name]) if dealt else cluster(rows, [], CLUSTERING[name])
+        out.write.parquet(path, compression=COMPRESSION)
         if not self.spark.catalog.tableExists(table):
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
             self.spark.sql(f"CREATE TABLE {table} ({columns}, release int) USING parquet PARTITIONED BY (release) "
