@@ -82,3 +82,10 @@ def test_columns_that_follow_from_others_are_not_moved(spark, small_root, monkey
     table = write_fact_table(spark, fact)
     assert len(moved) == 1 and not set(moved[0]) & {"trip_id", "trip_duration", "trip_type_description"}
     rows_equal(table.select(*FACT_COLUMNS).collect(), [tuple(r) for r in fact.collect()])
+
+
+def test_changed_months_are_not_moved_with_columns_that_follow_from_others(spark, small_root, monkeypatch):
+    moved, cluster = [], refresh.cluster
+    monkeypatch.setattr(refresh, "cluster", lambda df, *args: moved.append(df.columns) or cluster(df, *args))
+    refresh.withdraw_trip_file_job(spark, small_root)
+    assert any("fare_amount" in columns for columns in moved) and not any("trip_id" in columns for columns in moved)

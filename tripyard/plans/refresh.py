@@ -54,14 +54,17 @@ def refresh_fact(spark: SparkSession, new_trips: DataFrame, name: str = "fact_tr
 
 
 def replace_months(spark: SparkSession, name: str, rows: DataFrame, months: list[str],
-                   cluster_by: tuple[str, ...] = ("service_type", "payment_type_id")) -> None:
+                   cluster_by: tuple[str, ...] = ("service_type", "payment_type_id"),
+                   finish: Columns | None = None) -> None:
     """Let the partitions of ``months`` in table ``name`` hold ``rows``; other months stay as written.
 
     Each month is written to a new folder, to which its partition then points.  A month without
-    rows loses its partition.
+    rows loses its partition.  ``finish`` adds columns that follow from others after the rows are
+    dealt out.
     """
     path = fresh_dir(spark, name)
-    cluster(rows, ["pickup_month"], list(cluster_by)).write.partitionBy("pickup_month").parquet(path, compression=COMPRESSION)
+    out = cluster(rows, ["pickup_month"], list(cluster_by))
+    (finish(out) if finish else out).write.partitionBy("pickup_month").parquet(path, compression=COMPRESSION)
     written = set(list_dirs(spark, path))
     for m in months:
         part = f"PARTITION (pickup_month = DATE'{m}')"
@@ -106,8 +109,11 @@ def apply_changes(spark: SparkSession, name: str, changes: DataFrame, columns: C
         old = table.where(F.col("pickup_month").isin([F.lit(m).cast("date") for m in months]))
         new = changes.where(F.col("after").isNotNull()).select("after.*", "pickup_month")
         new = (columns(new) if columns else new).select(*table.columns)
-        replace_months(spark, name, old.join(changes.select("trip_id"), "trip_id", "left_anti").select(*table.columns)
-                       .unionByName(new), months)
+        rows = old.join(changes.select("trip_id"), "trip_id", "left_anti").select(*table.columns).unionByName(new)
+        if columns:
+            replace_months(spark, name, rows, months)
+        else:
+            replace_months(spark, name, rows.drop(*models.DERIVED_COLUMNS), months, finish=models.with_derived)
     return months
 
 
