@@ -4,6 +4,7 @@ import os
 
 from tripyard.session import fresh_dir
 from tripyard.streaming.jobs import start_batched_landing_stream
+from tripyard.streaming.sinks import FirstArrivalSink
 
 COLUMNS = ("VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
            "PULocationID bigint, DOLocationID bigint, fare_amount double, source_file string")
@@ -38,3 +39,11 @@ def test_every_batch_size_and_a_restart_give_the_same_rows(spark, tmp_path):
     load("parts", target, checkpoint, None)
     deliver("parts", ["c.csv", "d.csv"])
     assert load("parts", target, checkpoint, None) == expected
+
+
+def test_rows_are_sorted_only_where_their_keys_meet(spark, tmp_path):
+    spark.createDataFrame([(1, "b"), (1, "a"), (2, "c")], "id long, file string").write.parquet(f"{tmp_path}/in")
+    firsts = FirstArrivalSink(str(tmp_path), "id", "file", []).firsts(spark.read.parquet(f"{tmp_path}/in"))
+    assert sorted(map(tuple, firsts.collect())) == [(1, "a"), (2, "c")]
+    plan = firsts._jdf.queryExecution().sparkPlan().toString() + firsts._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange hashpartitioning")[-1]

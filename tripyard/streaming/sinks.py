@@ -58,9 +58,7 @@ class FirstArrivalSink:
         if path_exists(spark, dest):
             return
         stage = f"{self.path}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        place = F.row_number().over(Window.partitionBy(self.key).orderBy(self.order))
-        (batch.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-         .write.parquet(f"{stage}/firsts"))
+        self.firsts(batch).write.parquet(f"{stage}/firsts")
         firsts = spark.read.schema(batch.schema).parquet(f"{stage}/firsts")
         if any(d.startswith("batch=") for d in list_dirs(spark, self.path)):
             known = same_months(self.read(spark, batch.schema), firsts, self.times)
@@ -71,5 +69,11 @@ class FirstArrivalSink:
             rename(spark, f"{stage}/firsts", dest)
         remove_own(spark, stage)
 
+    def firsts(self, batch: DataFrame) -> DataFrame:
+        """The first row of each key.  Rows are sorted only after they are dealt out by key: a task
+        that reads a packed file would hold many times its size."""
+        place = F.row_number().over(Window.partitionBy(self.key).orderBy(self.order))
+        return batch.repartition(self.key).withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.path).select(*schema.fieldNames())
