@@ -33,7 +33,7 @@ DERIVED_COLUMNS = ["trip_id", "trip_duration", "trip_type_description", "store_a
 def with_derived(trips: DataFrame) -> DataFrame:
     """Fact rows without their ``DERIVED_COLUMNS``, completed; other columns follow at the end.
 
-    Tables of the fact are dealt out and sorted without these columns, which would be half of
+    Tables of the fact are dealt out and sorted without these columns, which would be a third of
     what is moved.
     """
     others = [c for c in trips.columns if c not in FACT_COLUMNS]
