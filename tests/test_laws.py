@@ -96,6 +96,17 @@ def test_landing_stream_restart_keeps_first_arrival(spark, small_root):
     assert wrong == 0
 
 
+def test_stream_state_saves_only_changes_unless_told_otherwise(spark):
+    changes, count = jobs.ROCKSDB_SETTINGS
+    spark.conf.unset(changes)
+    spark.conf.set(count, "true")
+    try:
+        jobs.prefer_rocksdb(spark)
+        assert (spark.conf.get(changes), spark.conf.get(count)) == ("true", "true")
+    finally:
+        spark.conf.unset(count)
+
+
 def test_quality_counters_restart_equal_batch_counts(spark, small_root):
     raw, folder, files = _arrivals(spark, small_root, "yellow")
     stamp = time.time() - 10000
