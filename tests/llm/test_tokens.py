@@ -39,6 +39,15 @@ def test_encoder_equals_the_library(tokenizer, plain):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text), repr(text)
 
 
+def test_texts_encoded_together_equal_the_library(tokenizer, plain):
+    """New words share calls of the library, whatever stands beside them."""
+    texts = [None, "", "One line,\nthen (more)\n\nétés: 3.5 don't\n", "a  b \n c", *odd_texts(2000)]
+    encoder = TextEncoder(tokenizer, room=10_000)
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)]
+        assert found == [plain(text) for text in texts]
+
+
 def test_quoted_end_mark_is_one_token(tokenizer):
     ids = np.frombuffer(TextEncoder(tokenizer).encode("a <|endoftext|> b"), "<u4").tolist()
     assert ids == [64, 220, 50256, 275]

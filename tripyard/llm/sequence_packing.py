@@ -205,8 +205,8 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
         encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
+                ids += end
                 size, start = len(ids) // 4, 0
                 for piece in range(-(-size // capacity)):
                     stop = start + ((size - start - 1) % capacity + 1)
