@@ -142,6 +142,22 @@ def test_code_lengths_are_best_and_limited():
         token_files.code_lengths(dict.fromkeys(range(9), 1), 3)
 
 
+def test_token_files_look_up_texts_together(docs_of, tokenizer, plain, monkeypatch):
+    """Documents are not encoded one by one, and every text has the ids of the library."""
+    texts, groups = [None, "", *odd_texts(60)], []
+
+    class Together:
+        def encode_all(self, texts):
+            return groups.append(len(texts)) or TextEncoder(tokenizer).encode_all(texts)
+
+    monkeypatch.setattr(token_files, "worker_encoder", lambda content: Together())
+    docs = docs_of(*enumerate(texts))
+    monkeypatch.setattr(type(docs), "mapInPandas", lambda df, f, schema: f(iter([df.toPandas()])))
+    blocks = list(token_files._blocks(docs, tokenizer, 2))
+    ids = np.frombuffer(b"".join(i for b in blocks for i in b["ids"]), "<u4").tolist()
+    assert groups == [len(texts)] and ids == [i for text in texts for i in [*plain(text), 2]]
+
+
 @pytest.mark.parametrize("n", [1, 2, 255, 256, 257, 5000])
 def test_bit_strings_round_trip(n):
     ids = np.random.default_rng(n).geometric(0.02, n).astype("<u4")

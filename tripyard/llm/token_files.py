@@ -112,15 +112,15 @@ def decode_ids(data: bytes, offsets: bytes, count: int, ids: np.ndarray, bits: n
     raw = np.frombuffer(data + bytes(8), np.uint8).astype(np.uint32)
     window = raw[:-3] << 24 | raw[1:-2] << 16 | raw[2:-1] << 8 | raw[3:]
     at = np.frombuffer(offsets, "<u8").astype(np.int64)
-    out = np.empty((STRETCH, len(at)), np.uint32)
+    found = np.empty((STRETCH, len(at)), np.uint32)
     last = (count - 1) % STRETCH + 1
     for k in range(STRETCH if len(at) > 1 else last if count else 0):
         if k == last:  # the final stretch is shorter
             at = at[:-1]
         code = (window[at >> 3] << (at & 7).astype(np.uint32)) >> np.uint32(32 - longest)
-        out[k, :len(at)] = ids[code]
+        found[k, :len(at)] = code
         at = at + bits[code]
-    return out.T.reshape(-1)[:count]
+    return ids[found.T.reshape(-1)[:count]]
 
 
 def _blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -146,8 +146,8 @@ def _blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             return pd.DataFrame([row], columns=["start", "doc_ids", "n_tokens", "ids", "found", "times"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append((None if pd.isna(doc_id) else doc_id, encoder.encode(text) + end))
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
+                held.append((None if pd.isna(doc_id) else doc_id, ids + end))
                 size += len(held[-1][1]) // 4
                 if size >= BLOCK_IDS:
                     yield block()
